@@ -134,14 +134,14 @@ _MART = """
 """
 
 
-def _with(*names: str) -> str:
+def with_models(*names: str) -> str:
     parts = {"stg_green": _STG_GREEN, "stg_yellow": _STG_YELLOW, "unioned": _UNIONED,
              "clean": _CLEAN, "fact": _FACT, "mart": _MART}
     return "with " + ",\n".join(f"{n} as ({parts[n]})" for n in names) + "\n"
 
 
-STAGE_GREEN_SQL = _with("stg_green") + "select * from stg_green"
-STAGE_YELLOW_SQL = _with("stg_yellow") + "select * from stg_yellow"
+STAGE_GREEN_SQL = with_models("stg_green") + "select * from stg_green"
+STAGE_YELLOW_SQL = with_models("stg_yellow") + "select * from stg_yellow"
 STAGE_FHV_SQL = """
 select dispatching_base_num, Affiliated_base_number as affiliated_base_num,
        cast(PUlocationID as integer) as pickup_location_id,
@@ -149,21 +149,21 @@ select dispatching_base_num, Affiliated_base_number as affiliated_base_num,
        pickup_datetime, dropOff_datetime as dropoff_datetime, SR_Flag as sr_flag
 from fhv_trips where dispatching_base_num is not null
 """
-STAGING_DEV_SAMPLE_SQL = (_with("stg_green") + "select * from stg_green where pickup_datetime >= "
+STAGING_DEV_SAMPLE_SQL = (with_models("stg_green") + "select * from stg_green where pickup_datetime >= "
                           "timestamp '2019-01-01' and pickup_datetime < timestamp '2019-02-01'")
-TRIPS_UNIONED_SQL = _with("stg_green", "stg_yellow", "unioned") + "select * from unioned"
-TRIPS_CLEAN_SQL = _with("stg_green", "stg_yellow", "unioned", "clean") + "select * from clean"
-FACT_TRIPS_SQL = _with("stg_green", "stg_yellow", "unioned", "clean", "fact") + "select * from fact"
-MONTHLY_ZONE_REVENUE_SQL = (_with("stg_green", "stg_yellow", "unioned", "clean", "fact", "mart")
+TRIPS_UNIONED_SQL = with_models("stg_green", "stg_yellow", "unioned") + "select * from unioned"
+TRIPS_CLEAN_SQL = with_models("stg_green", "stg_yellow", "unioned", "clean") + "select * from clean"
+FACT_TRIPS_SQL = with_models("stg_green", "stg_yellow", "unioned", "clean", "fact") + "select * from fact"
+MONTHLY_ZONE_REVENUE_SQL = (with_models("stg_green", "stg_yellow", "unioned", "clean", "fact", "mart")
                             + "select * from mart")
 DIM_ZONES_SQL = "select locationid as location_id, borough, zone, service_zone from zones"
 DIM_PAYMENT_SQL = "select payment_type, description as payment_type_detail from payment_types"
-DIM_VENDORS_SQL = (_with("stg_green", "stg_yellow", "unioned", "clean", "fact")
+DIM_VENDORS_SQL = (with_models("stg_green", "stg_yellow", "unioned", "clean", "fact")
                    + """select distinct vendor_id,
        case vendor_id when 1 then 'Creative Mobile Technologies' when 2 then 'VeriFone Inc.'
                       when 4 then 'Unknown/Other' end as vendor_name
 from fact""")
-FACT_TRIPS_COURSE_VARIANT_SQL = _with("stg_green", "stg_yellow") + """,
+FACT_TRIPS_COURSE_VARIANT_SQL = with_models("stg_green", "stg_yellow") + """,
 shared as (
     select vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime,
            dropoff_datetime, store_and_fwd_flag, passenger_count, trip_distance, fare_amount,
