@@ -97,3 +97,11 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that Python file APIs can open the path."""
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
