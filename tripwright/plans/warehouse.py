@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions import (
-    VENDOR_NAMES, duration_minutes, map_codes, safe_cast, surrogate_key,
+    VENDOR_NAMES, duration_minutes, map_codes, month_of_file, safe_cast, surrogate_key,
 )
 from tripwright.operators.relational import dedup_keep_first, join_lookup
 from tripwright.schemas import DEC, GREEN_AMOUNTS, YELLOW_AMOUNTS
@@ -217,15 +217,20 @@ class TripWarehouse:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, target: str = "prod",
-                 window=DEV_WINDOW):
+                 window=DEV_WINDOW, files_upto: str | None = None):
         use_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.target = target
         self.window = window
+        self.files_upto = files_upto
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        """A raw table; trip tables keep only files up to ``files_upto`` (yyyy-MM)."""
+        df = read_table(self.spark, self.data_dir, name)
+        if self.files_upto and "source_file" in df.columns:
+            df = df.filter(month_of_file("source_file") <= F.lit(self.files_upto))
+        return df
 
     def zones(self) -> DataFrame:
         return self.raw("zones")

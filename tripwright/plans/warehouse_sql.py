@@ -188,3 +188,23 @@ qualify row_number() over (
              rate_code_id asc nulls last, dropoff_location_id asc nulls last,
              payment_type asc nulls last, store_and_fwd_flag asc nulls last) = 1
 """
+
+
+def models_as(prefix: str, files_upto: str | None = None,
+              names: tuple[str, ...] = ("stg_green", "stg_yellow", "unioned", "clean", "fact")) -> str:
+    """CTE definitions of the models renamed ``{prefix}{model}``, optionally
+    built only from raw files up to ``files_upto`` (``yyyy-MM``)."""
+    import re
+    parts = {"stg_green": _STG_GREEN, "stg_yellow": _STG_YELLOW, "unioned": _UNIONED,
+             "clean": _CLEAN, "fact": _FACT, "mart": _MART}
+    out = []
+    for n in names:
+        body = re.sub(r"\b(stg_green|stg_yellow|unioned|clean|fact)\b", prefix + r"\1", parts[n])
+        if files_upto:
+            for raw in ("green_trips", "yellow_trips"):
+                body = body.replace(
+                    f"from {raw}",
+                    f"from (select * from {raw} where regexp_extract(source_file, "
+                    f"'(\\d{{4}}-\\d{{2}})', 1) <= '{files_upto}') {raw}")
+        out.append(f"{prefix}{n} as ({body})")
+    return ",\n".join(out)
