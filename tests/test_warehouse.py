@@ -48,3 +48,14 @@ def test_odd_rows_build(spark, data_root):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
     assert_same(W.monthly_zone_revenue_query(spark, odd), S.MONTHLY_ZONE_REVENUE_SQL, odd)
+
+
+def test_build_writes_every_model_and_is_repeatable(spark, sf0001):
+    from tripwright.plans.build import build_warehouse
+    first = build_warehouse(spark, sf0001)
+    assert_same(first["monthly_zone_revenue"], S.MONTHLY_ZONE_REVENUE_SQL, sf0001)
+    assert_same(first["fact_trips"], S.FACT_TRIPS_SQL, sf0001)
+    assert first["data_test_results"].count() == 33
+    second = build_warehouse(spark, sf0001)
+    for name in ("fact_trips", "monthly_zone_revenue", "dim_vendors"):
+        assert sorted(map(tuple, first[name].collect())) == sorted(map(tuple, second[name].collect()))
