@@ -128,7 +128,7 @@ def parse_event_time(c: str | Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text (``T`` allowed, fractions allowed) as a
     UTC instant cut to milliseconds; anything else, including impossible
     dates such as month 13, gives NULL."""
-    text = F.trim(col_of(c))
+    text = col_of(c)
     shaped = text.rlike(_EVENT_TIME_SHAPE)
     parsed = F.try_to_timestamp(F.regexp_replace(text, "T", " "),
                                 F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]"))
