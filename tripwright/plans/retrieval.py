@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,14 +39,18 @@ def words(text: str | Column) -> Column:
 
 def chunk_documents(docs: DataFrame, chunk_words: int, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """One row per chunk of at most ``chunk_words`` consecutive words."""
+    """One row per chunk of at most ``chunk_words`` consecutive words.
+
+    One left-to-right regular-expression pass cuts the text into runs of up
+    to ``chunk_words`` words (linear in the text's length); white space inside
+    a chunk is then folded to single spaces.
+    """
     if chunk_words < 1:
         raise ValueError("chunk size must be at least one word")
-    w = words(text_col)
-    n = F.size(w)
-    chunks = F.when(n > 0, F.transform(
-        F.sequence(F.lit(0), F.floor((n - 1) / chunk_words).cast("int")),
-        lambda i: F.array_join(F.slice(w, i * chunk_words + 1, chunk_words), " ")))
+    runs = F.regexp_extract_all(
+        F.coalesce(F.col(text_col), F.lit("")),
+        F.lit(rf"(?U)\S+(?:\s+\S+){{0,{chunk_words - 1}}}"), 0)
+    chunks = F.transform(runs, lambda c: F.regexp_replace(c, WORD_SEPARATORS, " "))
     return (docs.select(id_col, chunks.alias("_chunks"))
             .select(id_col, F.posexplode("_chunks").alias("chunk_no", "chunk_text")))
 
@@ -55,13 +59,11 @@ def hashed_tf_embedding(df: DataFrame, text_col: str, out_col: str = "embedding"
                         dim: int = EMBED_DIM) -> DataFrame:
     """Hashed term counts of the lower-cased words, L2-normalised, as
     ``array<float>``; equal texts give equal vectors."""
-    tokens = F.transform(words(F.lower(F.col(text_col))), lambda t: t)
-    with_tokens = df.withColumn("_tokens", tokens)
+    with_tokens = df.withColumn("_tokens", words(F.lower(F.col(text_col))))
     tf = HashingTF(numFeatures=dim, inputCol="_tokens", outputCol="_tf").transform(with_tokens)
-    raw = vector_to_array("_tf")
-    norm = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda acc, x: acc + x * x))
-    unit = F.transform(raw, lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0)))
-    return tf.withColumn(out_col, unit.cast("array<float>")).drop("_tokens", "_tf")
+    unit = Normalizer(p=2.0, inputCol="_tf", outputCol="_unit").transform(tf)
+    return (unit.withColumn(out_col, vector_to_array("_unit", "float32"))
+            .drop("_tokens", "_tf", "_unit"))
 
 
 def index_documents(spark: SparkSession, docs: DataFrame, store: str, chunk_words: int,
