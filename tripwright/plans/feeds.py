@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tripwright.operators.merge import create_database
 from tripwright.operators.nested import normalize_nested
-from tripwright.operators.relational import order_cols, share_of_total, top_k
+from tripwright.operators.relational import bounded_broadcast, order_cols, share_of_total, top_k
 from tripwright.session import new_work_dir, use_utc
 from tripwright.sources.tables import read_table
 
@@ -44,7 +44,9 @@ def taken_pages(pages: DataFrame) -> DataFrame:
     """Per crawl, the pages 1, 2, ... before the first empty or missing page.
 
     Only successful fetches count, the latest one per page.  A successful
-    body that is not a JSON array fails the load.
+    body that is not a JSON array fails the load.  The stop page of each
+    crawl comes from aggregates (first empty page; first page whose
+    predecessor has no fetch), so no task ever holds a whole crawl.
     """
     ok = pages.filter((F.col("http_status") == 200) & (F.col("page") >= 1))
     latest = Window.partitionBy("crawl_id", "page").orderBy(F.col("fetched_at").desc())
@@ -54,13 +56,15 @@ def taken_pages(pages: DataFrame) -> DataFrame:
     ok = ok.withColumn("records", F.when(not_array, F.raise_error(
         F.concat(F.lit("page body is not a JSON array: crawl "), F.col("crawl_id").cast("string"),
                  F.lit(" page "), F.col("page").cast("string")))).otherwise(records))
-    by_page = Window.partitionBy("crawl_id").orderBy("page")
-    in_crawl = Window.partitionBy("crawl_id")
-    ok = ok.withColumn("_seq", F.row_number().over(by_page))
-    stop = F.least(F.when(F.size("records") == 0, F.col("page")),
-                   F.when(F.col("page") != F.col("_seq"), F.col("_seq")))
-    ok = ok.withColumn("_stop", F.min(stop).over(in_crawl))
-    return (ok.filter(F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))
+    present = ok.select("crawl_id", "page")
+    successors = present.select("crawl_id", (F.col("page") + 1).alias("page"))
+    gaps = (successors.join(present, ["crawl_id", "page"], "left_anti")
+            .unionByName(present.groupBy("crawl_id").agg(F.lit(1).alias("page"))
+                         .join(present, ["crawl_id", "page"], "left_anti")))
+    empties = ok.filter(F.size("records") == 0).select("crawl_id", "page")
+    stops = (gaps.unionByName(empties).groupBy("crawl_id").agg(F.min("page").alias("_stop")))
+    return (ok.join(bounded_broadcast(stops), "crawl_id", "left")
+            .filter(F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))
             .select("crawl_id", "page", "records"))
 
 
@@ -124,9 +128,8 @@ def book_works(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row per listed work of the pages each crawl takes: pages 1 to
     ceil(num_found / page_size), ``num_found`` read from page 1."""
     first = (pages.filter(F.col("page") == 1)
-             .select("crawl_id", F.ceil(F.col("num_found") / F.lit(page_size)).alias("_last"))
-             .dropDuplicates(["crawl_id"]))
-    taken = (pages.join(first, "crawl_id")
+             .groupBy("crawl_id").agg(F.max(F.ceil(F.col("num_found") / F.lit(page_size))).alias("_last")))
+    taken = (pages.join(bounded_broadcast(first), "crawl_id")
              .filter((F.col("page") >= 1) & (F.col("page") <= F.col("_last")))
              .dropDuplicates(["crawl_id", "page"]))
     return taken.select("crawl_id", "query", "page",
