@@ -63,3 +63,20 @@ def test_interval_replacement_clears_emptied_partitions_and_is_idempotent(spark,
     replace_time_interval(spark, FL.with_partition(fact), table, "pickup_datetime", "2019-03-01",
                           "2019-05-01", FL.months_touched)
     assert _ids(FL.read_fact(spark, table)) == once == _ids(fact)
+
+
+def test_materialize_kinds(spark):
+    from tripwright.operators.merge import create_database, materialize, reload_staging
+    db = create_database(spark, "test_materialize")
+    df = spark.createDataFrame([(1, "a", "2020-01-01 00:00:00")], "k int, v string, t string") \
+        .selectExpr("k", "v", "cast(t as timestamp_ntz) t")
+    assert materialize(spark, df, "v_test", "view").count() == 1
+    t = materialize(spark, df, f"{db}.inc", "incremental", key="k", cursor="t")
+    later = spark.createDataFrame([(2, "b", "2020-02-01 00:00:00"), (3, "c", "2019-01-01 00:00:00")],
+                                  "k int, v string, t string").selectExpr("k", "v", "cast(t as timestamp_ntz) t")
+    t = materialize(spark, later, f"{db}.inc", "incremental", key="k", cursor="t")
+    assert sorted(r.k for r in t.collect()) == [1, 2]
+    t = materialize(spark, later, f"{db}.inc", "incremental", full_refresh=True, key="k", cursor="t")
+    assert sorted(r.k for r in t.collect()) == [2, 3]
+    reload_staging(spark, df.select("k", "v", "t"), f"{db}.inc", ["k", "v", "t"])
+    assert [r.k for r in spark.table(f"{db}.inc").collect()] == [1]

@@ -20,6 +20,7 @@ CASES = [
     (R.longest_trip_hours_query, RS.LONGEST_TRIP_HOURS_SQL, False),
     (R.least_frequent_zones_query, RS.LEAST_FREQUENT_ZONES_SQL, True),
     (R.distinct_pickup_locations_query, RS.DISTINCT_PICKUP_LOCATIONS_SQL, False),
+    (R.fhv_monthly_base_trips_query, RS.FHV_MONTHLY_BASE_TRIPS_SQL, False),
     (C.null_vendor_rows_query, CS.NULL_VENDOR_ROWS_SQL, False),
     (C.repeated_trip_keys_query, CS.REPEATED_TRIP_KEYS_SQL, False),
     (C.unknown_payment_codes_query, CS.UNKNOWN_PAYMENT_CODES_SQL, False),

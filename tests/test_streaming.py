@@ -82,3 +82,16 @@ def test_decoder_flags_bad_messages(spark):
     assert str(got[0].event_time) == "2025-10-01 10:00:00.123000"
     assert [got[i].is_valid for i in (1, 2, 3)] == [False, False, False]
     assert got[4].is_valid and got[4].event_time is None and got[5].event_time is None
+
+
+def test_validated_load_counters_add_up(spark, sf001):
+    from pyspark.sql import functions as F
+    r = J.Replay(spark, sf001, "test_counters", segments=3)
+    sink = r.table("green", J.VALIDATED)
+    counters = r.table("counters", J.COUNTERS, ["batch_id_seen"])
+    J.stream_validated_load(r.source(max_files=1), sink, counters, r.checkpoint("c"), J.REPLAY_TRIGGER)
+    c = J.load_counters(spark, counters).first()
+    green = spark.read.parquet(f"{sf001}/ride_messages.parquet").filter(F.col("topic") == "green-trips")
+    assert c.processed == green.count()
+    assert c.processed == c.inserted + c.failed
+    assert c.inserted == sink.read(spark).count()

@@ -192,3 +192,32 @@ def days_between(start, end) -> list[dt.date]:
         days.append(d)
         d += dt.timedelta(days=1)
     return days
+
+
+def reload_staging(spark: SparkSession, df: DataFrame, table: str, columns: Sequence[str]) -> None:
+    """Empty a staging table and load ``df`` into the listed columns (the
+    others stay NULL), replacing whatever the table held."""
+    insert_into(spark, df.select(*columns), table, overwrite=True)
+
+
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a relation for SQL and read it back through the catalog."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str = "table",
+                full_refresh: bool = False, key: str | None = None, cursor: str | None = None) -> DataFrame:
+    """Keep a model as a ``view``, a ``table`` (rebuilt each run) or an
+    ``incremental`` table (created on the first run or on ``full_refresh``,
+    otherwise upserted by ``key`` past the stored ``cursor``)."""
+    if kind == "view":
+        return register_view(df, name)
+    if kind == "table" or full_refresh or not spark.catalog.tableExists(name):
+        spark.sql(f"DROP TABLE IF EXISTS {_q(name)}")
+        df.write.format("parquet").saveAsTable(name)
+        return spark.table(name)
+    if kind != "incremental" or not key or not cursor:
+        raise ValueError("incremental models need kind='incremental', a key and a cursor")
+    merge_incremental(spark, df, name, key, cursor)
+    return spark.table(name)

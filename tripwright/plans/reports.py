@@ -180,3 +180,21 @@ def distinct_pickup_locations_query(spark, data_dir):
 
 def approx_distinct_pickup_locations_query(spark, data_dir):
     return approx_distinct_pickup_locations(_t(spark, data_dir, "yellow_trips"))
+
+
+def fhv_monthly_base_trips(fhv: DataFrame) -> DataFrame:
+    """For-hire trips per monthly file and dispatching base (as staged: case
+    and padding kept), with the trips whose pickup zone is unknown.
+
+    A base may hold a large share of all trips; the count combines map-side
+    before the shuffle, so its rows never meet in one task.
+    """
+    from tripwright.functions import month_of_file
+    staged = fhv.filter(F.col("dispatching_base_num").isNotNull())
+    return (staged.groupBy(month_of_file("source_file").alias("period"), "dispatching_base_num")
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_if(F.col("PUlocationID").isNull()).alias("unknown_pickup_zone_trips")))
+
+
+def fhv_monthly_base_trips_query(spark, data_dir):
+    return fhv_monthly_base_trips(_t(spark, data_dir, "fhv_trips"))

@@ -72,3 +72,10 @@ group by z.zone order by trips asc, pickup_zone asc nulls last
 """
 
 DISTINCT_PICKUP_LOCATIONS_SQL = "select count(distinct PULocationID) as locations from yellow_trips"
+
+FHV_MONTHLY_BASE_TRIPS_SQL = r"""
+select regexp_extract(source_file, '(\d{4}-\d{2})', 1) as period, dispatching_base_num,
+       count(*) as trips, count(*) filter (where PUlocationID is null) as unknown_pickup_zone_trips
+from fhv_trips where dispatching_base_num is not null
+group by 1, 2
+"""
