@@ -110,12 +110,14 @@ def land_month(spark: SparkSession, raw: DataFrame, service: str, month: str, ta
 def first_holders(tagged: DataFrame) -> DataFrame:
     """Rows of the earliest file holding each ``unique_row_id``.
 
-    File names sort by month, so the earliest file is the smallest name.
-    One shuffle on the hash; repeats inside that file all stay.
+    File names sort by month, so the earliest file is the smallest name.  The
+    earliest file per id is an aggregate (combined map-side, so an id copied
+    many times never gathers in one task), and rows are kept with a semi
+    join on (id, file) that adaptive execution splits when one id is hot.
+    Repeats inside that file all stay.
     """
-    w = Window.partitionBy("unique_row_id")
-    return (tagged.withColumn("_first", F.min("filename").over(w))
-            .filter(F.col("filename") == F.col("_first")).drop("_first"))
+    firsts = tagged.groupBy("unique_row_id").agg(F.min("filename").alias("filename"))
+    return tagged.join(firsts, ["unique_row_id", "filename"], "left_semi")
 
 
 def backfill_months(spark: SparkSession, raw: DataFrame, service: str, first: str, last: str,
@@ -272,6 +274,8 @@ def build_raw_tables(spark: SparkSession, raw: DataFrame, service: str, table: s
     later.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
         .write.insertInto(table)
     counts = spark.table(table).groupBy("period").agg(F.count(F.lit(1)).alias("file_rows"))
+    # Running totals over one row per monthly file: a handful of rows, so a
+    # window without partitioning is fine here.
     w = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
     return (counts.withColumn("running_rows", F.sum("file_rows").over(w))
             .select(F.lit(service).alias("service_type"), "period", "file_rows",

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.functions import duration_hours
+from tripwright.functions import duration_hours, month_of_file
 from tripwright.operators.relational import (
     filter_on_day, filter_time_range, join_lookup, order_cols, top_k,
 )
@@ -189,7 +189,6 @@ def fhv_monthly_base_trips(fhv: DataFrame) -> DataFrame:
     A base may hold a large share of all trips; the count combines map-side
     before the shuffle, so its rows never meet in one task.
     """
-    from tripwright.functions import month_of_file
     staged = fhv.filter(F.col("dispatching_base_num").isNotNull())
     return (staged.groupBy(month_of_file("source_file").alias("period"), "dispatching_base_num")
             .agg(F.count(F.lit(1)).alias("trips"),

@@ -195,6 +195,11 @@ def hourly_tips(source: DataFrame, lateness: str) -> DataFrame:
 
 
 def sessions(source: DataFrame, lateness: str, gap: str = "5 minutes") -> DataFrame:
+    """Session windows of pickups per zone.  Sessions are first merged inside
+    each input partition, so a busy zone reaches the state store as session
+    fragments rather than as all its events."""
+    source.sparkSession.conf.set(
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     events = _timed(source, GREEN_TOPIC, lateness)
     return (events.groupBy(F.session_window("event_time", gap), "PULocationID")
             .agg(F.count(F.lit(1)).alias("num_trips"))
