@@ -86,17 +86,20 @@ def merge_insert_only(spark: SparkSession, source: DataFrame, table: str, key: s
     """Insert the source rows whose ``key`` is absent from ``table``.
 
     Rows of one batch that share a new key all go in; rerunning a batch adds
-    nothing.  When the batch's distinct keys are provably few, they are
-    broadcast and the target is only scanned (its key column) with a
-    broadcast semi join, so the target is never shuffled; larger batches
-    fall back to a shuffled anti join.
+    nothing.  The batch is checkpointed once (it is read three times below).
+    When its distinct keys are provably few they are broadcast and the
+    target is only scanned (its key column) with a broadcast semi join, so
+    the target is never shuffled; the keys found there are a subset of the
+    batch keys, so they are small too.  Larger batches fall back to a
+    shuffled anti join.
     """
+    shared_dir(spark)
+    source = source.checkpoint(eager=True)
     batch_keys = source.select(key).distinct()
     target_keys = spark.table(table).select(key)
     if batch_keys.count() <= max_broadcast_rows:
         present = target_keys.join(F.broadcast(batch_keys), key, "left_semi").distinct()
-        new_rows = source.join(F.broadcast(present), key, "left_anti") \
-            if present.count() <= max_broadcast_rows else source.join(present, key, "left_anti")
+        new_rows = source.join(F.broadcast(present), key, "left_anti")
     else:
         new_rows = source.join(target_keys.distinct(), key, "left_anti")
     insert_into(spark, new_rows, table)

@@ -16,6 +16,7 @@ from tripwright.operators.merge import create_database
 from tripwright.operators.quality import enforce_contract
 from tripwright.plans import warehouse as W
 from tripwright.plans.checks import run_data_tests
+from tripwright.plans.fact_loads import PARTITION, with_partition
 from tripwright.schemas import FACT_TRIPS, PAYMENT_TYPES, ZONES
 from tripwright.session import use_utc
 from tripwright.sources.tables import read_table
@@ -47,7 +48,10 @@ def build_warehouse(spark: SparkSession, data_dir: str, database: str | None = N
     dim_zones = _save(W.dim_zones(zones), f"{db}.dim_zones")
     dim_payment = _save(W.dim_payment(payments), f"{db}.dim_payment")
     fact = enforce_contract(spark, W.fact_trips(clean, zones), FACT_TRIPS)
-    fact = _save(fact, f"{db}.fct_trips")
+    # Partitioned by pickup month so date-bounded reads of the fact prune folders.
+    with_partition(fact).write.mode("overwrite").format("parquet") \
+        .partitionBy(PARTITION).saveAsTable(f"{db}.fct_trips")
+    fact = spark.table(f"{db}.fct_trips").select(*W.FACT)
     dim_vendors = _save(W.dim_vendors(fact), f"{db}.dim_vendors")
     mart = _save(W.monthly_zone_revenue(fact), f"{db}.fct_monthly_zone_revenue")
     models = {

@@ -52,10 +52,21 @@ def _schema(spec: str) -> T.StructType:
     return T.StructType([T.StructField(n, _TYPES[t]) for n, t in fields])
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                 trigger: dict | None = None, output_mode: str = "append", name: str | None = None):
     """Start ``stream`` with a ``foreachBatch`` handler and a checkpoint; with a
-    finite trigger, wait until the available input is consumed."""
+    finite trigger, wait until the available input is consumed.
+
+    Window and session state lives in RocksDB (off the JVM heap, spilled to
+    local disk and checkpointed incrementally) unless the session names a
+    provider other than Spark's default."""
+    spark = stream.sparkSession
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or \
+            "HDFSBackedStateStoreProvider" in spark.conf.get("spark.sql.streaming.stateStore.providerClass"):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     trigger = trigger or PRODUCTION_TRIGGER
     writer = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
               .option("checkpointLocation", checkpoint).trigger(**trigger))
