@@ -56,3 +56,21 @@ def test_json_selector_and_parquet_files(spark):
     assert sorted((r.price, r.brand) for r in df.collect()) == [(1.5, "A"), (2.0, None)]
     write_parquet(df, f"{folder}/out", files=2)
     assert spark.read.parquet(f"{folder}/out").count() == 2
+
+
+def test_external_csv_table_over_files_in_place(spark):
+    from pyspark.sql import types as T
+    from tripwright.operators.merge import create_database
+    from tripwright.sources.files import external_table
+    folder = local_path(new_work_dir(spark, "test_ext"))
+    for month, rows in (("01", "1,a\n2,b\n"), ("02", "3,c,surplus\n")):
+        with open(f"{folder}/trips_{month}.csv", "w") as fh:
+            # Made-up monthly files for the test.
+            fh.write("id,name\n" + rows)
+    with open(f"{folder}/notes.txt", "w") as fh:
+        fh.write("not a trip file\n")
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType())])
+    db = create_database(spark, "test_ext")
+    df = external_table(spark, f"{db}.trips", folder, "csv", schema,
+                        {"header": "true", "pathGlobFilter": "trips_*.csv"})
+    assert sorted(tuple(r) for r in df.collect()) == [(1, "a"), (2, "b"), (3, "c")]
