@@ -74,3 +74,16 @@ def test_external_csv_table_over_files_in_place(spark):
     df = external_table(spark, f"{db}.trips", folder, "csv", schema,
                         {"header": "true", "pathGlobFilter": "trips_*.csv"})
     assert sorted(tuple(r) for r in df.collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def _fake_search(crawl_id, page):
+    # Made-up search feed for the test: 250 records reported, 100 a page.
+    docs = [{"title": f"t{page}-{i}"} for i in range(100 if page < 3 else 50)]
+    return 200, json.dumps({"numFound": 250, "docs": docs})
+
+
+def test_counted_crawl_reads_pages_from_the_reported_total(spark):
+    from tripwright.sources.paged import fetch_counted_crawl
+    log = new_work_dir(spark, "test_counted") + "/log"
+    pages = fetch_counted_crawl(spark, _fake_search, 3, log, pages_per_task=1)
+    assert sorted(r.page for r in pages.collect()) == [1, 2, 3]

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import urllib.error
 import urllib.request
 from collections.abc import Callable
 
@@ -42,7 +43,7 @@ class _PageReader(DataSourceReader):
 
     def read(self, partition: PageRange):
         for page in range(partition.first, partition.last + 1):
-            for attempt in range(self.retries + 1):
+            for _ in range(self.retries + 1):
                 status, body = self.fetch(self.crawl_id, page)
                 yield (self.crawl_id, page, dt.datetime.now(dt.timezone.utc), status, body)
                 if status < 500:
@@ -102,3 +103,29 @@ def http_fetch(url_template: str, timeout: float = 30.0) -> Fetch:
             return 599, json.dumps({"error": str(err)})
 
     return fetch
+
+
+def fetch_counted_crawl(spark: SparkSession, fetch: Fetch, crawl_id: int, log_path: str,
+                        total_key: str = "numFound", page_size: int = 100,
+                        pages_per_task: int = 4) -> DataFrame:
+    """Fetch a crawl whose first page reports the number of records under
+    ``total_key``: page 1 first, then pages 2 to ceil(total / page_size) in
+    parallel; every fetch is appended to the page log."""
+    spark.dataSource.register(page_source(fetch))
+
+    def read(first: int, last: int) -> DataFrame:
+        return (spark.read.format("paged_feed").option("crawl_id", crawl_id)
+                .option("first_page", first).option("last_page", last)
+                .option("pages_per_task", pages_per_task).load())
+
+    read(1, 1).write.mode("append").parquet(log_path)
+    first_page = (spark.read.parquet(log_path)
+                  .filter((F.col("crawl_id") == crawl_id) & (F.col("page") == 1)
+                          & (F.col("http_status") == 200))
+                  .select(F.get_json_object("body", f"$.{total_key}").cast("long").alias("n"))
+                  .limit(1).collect())
+    total = first_page[0].n if first_page and first_page[0].n is not None else 0
+    last = -(-total // page_size)
+    if last >= 2:
+        read(2, last).write.mode("append").parquet(log_path)
+    return spark.read.parquet(log_path)
