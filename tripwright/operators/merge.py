@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwright.operators.relational import MAX_BROADCAST_ROWS
+from tripwright.operators.relational import MAX_BROADCAST_ROWS, bounded_broadcast
 from tripwright.session import new_work_dir, shared_dir
 
 
@@ -135,7 +135,7 @@ def upsert_partitions(spark: SparkSession, new: DataFrame, table: str, key: str)
         merged = stored.join(new.select(key), key, "left_anti").unionByName(new)
         insert_into(spark, merged.checkpoint(eager=True), table, overwrite=True)
         return
-    touched = new.select(*parts).distinct()
+    touched = bounded_broadcast(new.select(*parts).distinct())
     stored = spark.table(table).join(touched, parts, "left_semi")
     kept = stored.join(new.select(key), key, "left_anti")
     merged = kept.unionByName(new).checkpoint(eager=True)

@@ -44,9 +44,11 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str],
                      order: Sequence[tuple[str | Column, str]]) -> DataFrame:
     """Keep one row per key: the first under ``order`` (NULLs last).
 
-    One hash shuffle on the key; the row-number filter runs in the same
-    stage.  Keys with NULL parts group together (window partitioning treats
-    NULL as a value).
+    One hash shuffle on the key.  Spark applies the ``row_number() == 1``
+    limit in each map task before the shuffle as well (a partial
+    ``WindowGroupLimit``), so a key held by a huge number of copied rows
+    reaches the reducer as one row per map task.  Keys with NULL parts group
+    together (window partitioning treats NULL as a value).
     """
     w = Window.partitionBy(*keys).orderBy(*order_cols(order))
     return (df.withColumn("_rn", F.row_number().over(w))
