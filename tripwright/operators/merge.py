@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import contextmanager
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,12 +74,29 @@ def _partition_cols(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
+@contextmanager
+def session_conf(spark: SparkSession, key: str, value: str):
+    """Set a session option for the duration of a block, then restore it."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def insert_into(spark: SparkSession, df: DataFrame, table: str, overwrite: bool = False) -> None:
-    """Append (or dynamically overwrite partitions of) a catalog table."""
+    """Append to a catalog table, or overwrite only the partitions that the
+    rows fall into (dynamic partition overwrite, scoped to this write)."""
     aligned = _aligned(spark, df, table)
-    if overwrite:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    aligned.write.insertInto(table, overwrite=overwrite)
+    if not overwrite:
+        aligned.write.insertInto(table)
+        return
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        aligned.write.insertInto(table, overwrite=True)
 
 
 def merge_insert_only(spark: SparkSession, source: DataFrame, table: str, key: str,
