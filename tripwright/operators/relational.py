@@ -20,6 +20,11 @@ MAX_BROADCAST_ROWS = 2_000_000
 _join_ids = itertools.count()
 
 
+def is_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``dim`` holds at most ``max_rows`` rows (one cheap count)."""
+    return dim.count() <= max_rows
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``dim`` for broadcast only when its row count is proven small.
 
@@ -119,18 +124,21 @@ def filter_on_day(df: DataFrame, ts: str, day) -> DataFrame:
 
 def join_lookup(fact: DataFrame, dim: DataFrame, fact_key: Column | str, dim_key: str,
                 columns: Mapping[str, str], how: str = "left",
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                max_rows: int = MAX_BROADCAST_ROWS, small: bool | None = None) -> DataFrame:
     """Left-join a lookup and add its ``columns`` (``{new: dim column}``).
 
     The lookup is broadcast when its size is proven small; the fact side is
-    never shuffled in that case.
+    never shuffled in that case.  ``small`` passes the outcome of a size
+    check already made on ``dim`` (for a lookup joined more than once).
     """
     fk = F.col(fact_key) if isinstance(fact_key, str) else fact_key
     alias = f"_lk{next(_join_ids)}"
-    small = dim.select(F.col(dim_key).alias(f"{alias}_key"),
-                       *[F.col(src).alias(new) for new, src in columns.items()])
-    small = bounded_broadcast(small, max_rows)
-    return fact.join(small, fk == F.col(f"{alias}_key"), how).drop(f"{alias}_key")
+    side = dim.select(F.col(dim_key).alias(f"{alias}_key"),
+                      *[F.col(src).alias(new) for new, src in columns.items()])
+    if small is None:
+        small = dim.count() <= max_rows
+    side = F.broadcast(side) if small else side
+    return fact.join(side, fk == F.col(f"{alias}_key"), how).drop(f"{alias}_key")
 
 
 def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:

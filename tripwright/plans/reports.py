@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 
 from tripwright.functions import duration_hours, month_of_file
 from tripwright.operators.relational import (
-    filter_on_day, filter_time_range, join_lookup, order_cols, top_k,
+    filter_on_day, filter_time_range, is_small, join_lookup, order_cols, top_k,
 )
 from tripwright.plans.warehouse import TripWarehouse
 from tripwright.session import use_utc
 from tripwright.sources.tables import read_table
 
 
-def _zone_name(trips: DataFrame, zones: DataFrame, id_col: str, name: str) -> DataFrame:
+def _zone_name(trips: DataFrame, zones: DataFrame, id_col: str, name: str,
+               small: bool | None = None) -> DataFrame:
     """Add the zone name of a text location id (matched by integer value)."""
-    return join_lookup(trips, zones, F.col(id_col).try_cast("int"), "locationid", {name: "zone"})
+    return join_lookup(trips, zones, F.col(id_col).try_cast("int"), "locationid", {name: "zone"},
+                       small=small)
 
 
 def short_trip_count(green: DataFrame, start, end, miles: float = 1.0) -> DataFrame:
@@ -57,9 +59,10 @@ def largest_tip_dropoff(green: DataFrame, zones: DataFrame, pickup_zone: str, st
     rows = filter_time_range(
         green.select("lpep_pickup_datetime", "PULocationID", "DOLocationID", "tip_amount"),
         "lpep_pickup_datetime", start, end)
-    rows = _zone_name(rows, zones, "PULocationID", "pickup_zone")
+    small = is_small(zones)
+    rows = _zone_name(rows, zones, "PULocationID", "pickup_zone", small)
     rows = rows.filter((F.col("pickup_zone") == F.lit(pickup_zone)) & F.col("tip_amount").isNotNull())
-    rows = _zone_name(rows, zones, "DOLocationID", "dropoff_zone")
+    rows = _zone_name(rows, zones, "DOLocationID", "dropoff_zone", small)
     return top_k(rows.select("dropoff_zone", "tip_amount"),
                  [("tip_amount", "desc"), ("dropoff_zone", "asc")], 1)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tripwright.functions import (
     VENDOR_NAMES, duration_minutes, map_codes, month_of_file, safe_cast, surrogate_key,
 )
-from tripwright.operators.relational import dedup_keep_first, join_lookup
+from tripwright.operators.relational import dedup_keep_first, is_small, join_lookup
 from tripwright.schemas import DEC, GREEN_AMOUNTS, YELLOW_AMOUNTS
 from tripwright.sources.tables import read_table
 from tripwright.session import use_utc
@@ -159,10 +159,11 @@ def dim_payment(payment_types: DataFrame) -> DataFrame:
 def fact_trips(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Clean trips with borough and zone of both ends and the duration in minutes."""
     z = zones.select("locationid", "borough", "zone")
+    small = is_small(z)
     out = join_lookup(clean, z, "pickup_location_id", "locationid",
-                      {"pickup_borough": "borough", "pickup_zone": "zone"})
+                      {"pickup_borough": "borough", "pickup_zone": "zone"}, small=small)
     out = join_lookup(out, z, "dropoff_location_id", "locationid",
-                      {"dropoff_borough": "borough", "dropoff_zone": "zone"})
+                      {"dropoff_borough": "borough", "dropoff_zone": "zone"}, small=small)
     out = out.withColumn("trip_duration_minutes",
                          duration_minutes("pickup_datetime", "dropoff_datetime"))
     return out.select(*FACT)
