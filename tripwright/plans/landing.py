@@ -242,9 +242,10 @@ def convert_to_parquet(spark: SparkSession, raw: DataFrame, service: str, datase
         present = {r[0] for r in spark.read.parquet(dataset).select("period").distinct().collect()}
     missing = sorted(set(periods) - present)
     if missing:
+        # Each input split writes its own files into the periods it holds, so
+        # a large month is written by many tasks rather than one.
         rows = read_month_files(raw, service, missing).withColumn("period", month_of_file("source_file"))
-        (rows.drop("source_file").repartition("period")
-         .write.mode("append").partitionBy("period").parquet(dataset))
+        rows.drop("source_file").write.mode("append").partitionBy("period").parquet(dataset)
     return spark.read.parquet(dataset)
 
 
@@ -330,13 +331,17 @@ def write_partitioned_clustered(df: DataFrame, path: str, ts: str, date_col: str
                                 cluster: list[str], target_rows_per_file: int = 2_000_000) -> None:
     """Write partitioned by the date of ``ts`` and sorted by ``cluster`` inside.
 
-    A range repartition on (date, cluster) spreads a large day over several
-    tasks instead of one, and each task writes files already sorted by the
-    cluster columns, so row-group statistics prune vendor filters.
+    A range repartition on (date, cluster, row hash) spreads a large day --
+    even a single hot (day, vendor) pair -- over several tasks instead of
+    one; the row hash is deterministic, so a retried task gets the same
+    rows.  Each task writes files already sorted by the cluster columns, so
+    row-group statistics prune vendor filters.
     """
     with_date = df.withColumn(date_col, F.to_date(ts))
+    salt = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_spread")
     n = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    (with_date.repartitionByRange(n, date_col, *cluster)
+    (with_date.select("*", salt).repartitionByRange(n, date_col, *cluster, "_spread")
+     .drop("_spread")
      .sortWithinPartitions(date_col, *cluster)
      .write.mode("overwrite").option("maxRecordsPerFile", target_rows_per_file)
      .partitionBy(date_col).parquet(path))
