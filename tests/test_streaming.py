@@ -95,3 +95,36 @@ def test_validated_load_counters_add_up(spark, sf001):
     assert c.processed == green.count()
     assert c.processed == c.inserted + c.failed
     assert c.inserted == sink.read(spark).count()
+
+
+def test_late_event_beyond_watermark_is_dropped(spark):
+    import datetime as dt
+    import json
+    from tripwright.session import new_work_dir
+    from tripwright.streaming.codec import MESSAGE_SCHEMA
+    from tripwright.streaming.replay import file_source, write_end_marker
+    from tripwright.streaming.sinks import KeyedTable
+
+    def msgs(offset0, times_ms, zone):
+        # Made-up ride events for the test.
+        return [("rides", 0, offset0 + i, dt.datetime(2025, 11, 1), None,
+                 bytearray(json.dumps({"PULocationID": zone, "tpep_pickup_datetime": t}).encode()))
+                for i, t in enumerate(times_ms)]
+
+    hour = 1761955200000  # 2025-11-01T00:00:00Z
+    root = new_work_dir(spark, "test_late")
+    topic = f"{root}/topic"
+    first = msgs(0, [hour + 3_600_000 + s * 1000 for s in range(0, 30)], 1)   # 01:00:00-01:00:29
+    late = msgs(100, [hour + 10_000], 2)                                      # 00:00:10, far behind
+    on_time = msgs(200, [hour + 3_600_000 + 28_000], 3)                       # 01:00:28, within 5 s
+    # The watermark set by one micro-batch filters late rows from the batch
+    # after the next one, so one batch of on-time rows sits in between.
+    middle = msgs(50, [hour + 3_600_000 + 29_000], 4)                         # 01:00:29
+    for rows in (first, middle, late + on_time):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+    write_end_marker(spark, topic, topics=("rides",))
+    sink = KeyedTable(f"{root}/counts", J.ZONE_COUNTS, ["window_start", "PULocationID"])
+    J.stream_windows(J.zone_counts(file_source(spark, topic, 1), "5 seconds", "1 hour", "rides"),
+                     sink, f"{root}/ckpt", J.REPLAY_TRIGGER)
+    got = {(r.PULocationID, r.num_trips) for r in sink.read(spark).collect()}
+    assert got == {(1, 30), (4, 1), (3, 1)}
