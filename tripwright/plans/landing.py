@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwright.functions import month_of_file, row_hash_bytes, row_hash_hex
-from tripwright.operators.merge import create_database, create_table, insert_into, merge_insert_only
+from tripwright.operators.merge import create_database, create_table, merge_insert_only
 from tripwright.operators.quality import check_not_null, check_unique
 from tripwright.schemas import FHV_RAW, GREEN_RAW, PAYMENT_TYPES, YELLOW_RAW, ZONES
 from tripwright.session import new_work_dir, path_exists, use_utc
