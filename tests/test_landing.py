@@ -89,3 +89,24 @@ def test_convert_skips_present_periods(spark, sf0001):
 def test_binary_key_is_sixteen_bytes(spark, sf0001):
     df = L.land_yellow_month_binary_key_query(spark, sf0001)
     assert df.select(F.length("unique_row_id").alias("n")).distinct().collect()[0].n == 16
+
+
+def test_large_batch_merge_reads_bucketed_target_without_shuffle(spark, sf0001):
+    from tripwright.operators.merge import bucket_spec, merge_insert_only
+    raw = read_table(spark, sf0001, "yellow_trips")
+    db = create_database(spark, "test_buckets")
+    table = f"{db}.landed"
+    L.create_landed_table(spark, table, "yellow", buckets=4)
+    assert bucket_spec(spark, table) == (["unique_row_id"], 4)
+    L.backfill_months(spark, raw, "yellow", "2019-01", "2019-06", table, buckets=4)
+    batch = L.tag_rows(L.read_month_files(raw, "yellow", ["2019-07"]), "yellow")
+    target_keys = spark.table(table).select("unique_row_id")
+    plan = batch.join(target_keys, "unique_row_id", "left_anti")._jdf.queryExecution() \
+        .executedPlan().toString()
+    target_side = plan[plan.rindex("SortMergeJoin"):].split("+- Sort", 2)[-1]
+    assert "Bucketed: true" in target_side and "Exchange" not in target_side
+    before = spark.table(table).count()
+    new_rows = batch.join(spark.table(table).select("unique_row_id"), "unique_row_id", "left_anti").count()
+    merge_insert_only(spark, batch, table, "unique_row_id", max_broadcast_rows=0)
+    merge_insert_only(spark, batch, table, "unique_row_id", max_broadcast_rows=0)
+    assert spark.table(table).count() == before + new_rows

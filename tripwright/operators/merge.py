@@ -44,8 +44,11 @@ def create_database(spark: SparkSession, label: str, location: str | None = None
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType,
                  partition_by: Sequence[str] = (), comments: Mapping[str, str] | None = None,
-                 location: str | None = None) -> None:
-    """``CREATE TABLE IF NOT EXISTS`` for a Parquet table, with column comments."""
+                 location: str | None = None, bucket_by: str | None = None,
+                 buckets: int = 0) -> None:
+    """``CREATE TABLE IF NOT EXISTS`` for a Parquet table, with column comments,
+    optional partitions and optional hash buckets on one column (joins on
+    that column then read the table without shuffling it)."""
     comments = comments or {}
     cols = []
     for f in schema.fields:
@@ -56,6 +59,8 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType,
     ddl = f"CREATE TABLE IF NOT EXISTS {_q(name)} ({', '.join(cols)}) USING parquet"
     if partition_by:
         ddl += f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})"
+    if bucket_by and buckets > 0:
+        ddl += f" CLUSTERED BY (`{bucket_by}`) INTO {buckets} BUCKETS"
     if location:
         ddl += f" LOCATION '{location}'"
     spark.sql(ddl)
@@ -88,10 +93,25 @@ def session_conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, before)
 
 
+def bucket_spec(spark: SparkSession, table: str) -> tuple[list[str], int] | None:
+    """Bucket columns and count of a catalog table, or None when unbucketed."""
+    info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_q(table)}").collect()}
+    if not info.get("Num Buckets"):
+        return None
+    cols = [c.strip(" `") for c in info["Bucket Columns"].strip("[]").split(",")]
+    return cols, int(info["Num Buckets"])
+
+
 def insert_into(spark: SparkSession, df: DataFrame, table: str, overwrite: bool = False) -> None:
     """Append to a catalog table, or overwrite only the partitions that the
-    rows fall into (dynamic partition overwrite, scoped to this write)."""
+    rows fall into (dynamic partition overwrite, scoped to this write).
+
+    Rows bound for a bucketed table are first hash-partitioned like its
+    buckets, so each task writes one bucket instead of a file per bucket."""
     aligned = _aligned(spark, df, table)
+    spec = bucket_spec(spark, table)
+    if spec:
+        aligned = aligned.repartition(spec[1], *spec[0])
     if not overwrite:
         aligned.write.insertInto(table)
         return

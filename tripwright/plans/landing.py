@@ -45,6 +45,11 @@ LANDED_COMMENTS = {
 }
 
 
+# Hash buckets of landed tables on ``unique_row_id``; size it so that a bucket
+# of the whole table is a few hundred MB (thousands on a large cluster).
+LANDED_BUCKETS = 8
+
+
 def file_name(service: str, month: str) -> str:
     """Name of the monthly file of ``service`` for ``yyyy-MM``."""
     return f"{service}_tripdata_{month}.csv"
@@ -95,14 +100,20 @@ def landed_schema(service: str, binary: bool = False) -> T.StructType:
     return T.StructType(fields)
 
 
-def create_landed_table(spark: SparkSession, table: str, service: str, binary: bool = False) -> None:
+def create_landed_table(spark: SparkSession, table: str, service: str, binary: bool = False,
+                        buckets: int = 0) -> None:
+    """Create the landed table if absent, partitioned by file.  With
+    ``buckets`` the rows are also bucketed by ``unique_row_id``, so that the
+    merge of a batch too large to broadcast shuffles only the batch."""
     create_table(spark, table, landed_schema(service, binary), partition_by=["filename"],
-                 comments=LANDED_COMMENTS)
+                 comments=LANDED_COMMENTS, bucket_by="unique_row_id" if buckets else None,
+                 buckets=buckets)
 
 
-def land_month(spark: SparkSession, raw: DataFrame, service: str, month: str, table: str) -> None:
+def land_month(spark: SparkSession, raw: DataFrame, service: str, month: str, table: str,
+               buckets: int = 0) -> None:
     """Load one monthly file: tag rows and insert those whose hash is new."""
-    create_landed_table(spark, table, service)
+    create_landed_table(spark, table, service, buckets=buckets)
     tagged = tag_rows(read_month_files(raw, service, [month]), service)
     merge_insert_only(spark, tagged, table, "unique_row_id")
 
@@ -121,14 +132,14 @@ def first_holders(tagged: DataFrame) -> DataFrame:
 
 
 def backfill_months(spark: SparkSession, raw: DataFrame, service: str, first: str, last: str,
-                    table: str) -> None:
+                    table: str, buckets: int = 0) -> None:
     """Land every monthly file from ``first`` to ``last`` in one job.
 
     Equivalent to landing the months one by one in order: within the range
     the earliest file holding an id wins, and ids already in the target are
     skipped by the insert-only merge, so reruns add nothing.
     """
-    create_landed_table(spark, table, service)
+    create_landed_table(spark, table, service, buckets=buckets)
     tagged = tag_rows(read_month_files(raw, service, months(first, last)), service)
     merge_insert_only(spark, first_holders(tagged), table, "unique_row_id")
 
@@ -143,7 +154,8 @@ def _service_months(raw: DataFrame) -> list[str]:
 
 # ------------------------------------------------------------------ queries
 
-def land_month_query(spark: SparkSession, data_dir: str, service: str, month: str | None = None) -> DataFrame:
+def land_month_query(spark: SparkSession, data_dir: str, service: str, month: str | None = None,
+                     buckets: int = LANDED_BUCKETS) -> DataFrame:
     """Landed table after loading ``month`` (default: the last month), every
     earlier month having been loaded before it."""
     use_utc(spark)
@@ -154,8 +166,8 @@ def land_month_query(spark: SparkSession, data_dir: str, service: str, month: st
     table = f"{db}.{service}_tripdata"
     earlier = [m for m in all_months if m < month]
     if earlier:
-        backfill_months(spark, raw, service, earlier[0], earlier[-1], table)
-    land_month(spark, raw, service, month, table)
+        backfill_months(spark, raw, service, earlier[0], earlier[-1], table, buckets)
+    land_month(spark, raw, service, month, table, buckets)
     return read_landed(spark, table, service)
 
 
@@ -168,12 +180,13 @@ def land_green_month_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_query(spark: SparkSession, data_dir: str, service: str = "yellow",
-                   first: str = "2019-01", last: str = "2020-12") -> DataFrame:
+                   first: str = "2019-01", last: str = "2020-12",
+                   buckets: int = LANDED_BUCKETS) -> DataFrame:
     use_utc(spark)
     raw = read_table(spark, data_dir, f"{service}_trips")
     db = create_database(spark, f"backfill_{service}")
     table = f"{db}.{service}_tripdata"
-    backfill_months(spark, raw, service, first, last, table)
+    backfill_months(spark, raw, service, first, last, table, buckets)
     return read_landed(spark, table, service)
 
 
