@@ -16,7 +16,7 @@ CASES = [
     (W.dim_zones_query, S.DIM_ZONES_SQL),
     (W.dim_payment_query, S.DIM_PAYMENT_SQL),
     (W.dim_vendors_query, S.DIM_VENDORS_SQL),
-    (W.fact_trips_course_variant_query, S.FACT_TRIPS_COURSE_VARIANT_SQL),
+    (W.fact_trips_basic_query, S.FACT_TRIPS_BASIC_SQL),
 ]
 
 

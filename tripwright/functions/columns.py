@@ -19,8 +19,8 @@ NULL_KEY_TEXT = "_dbt_utils_surrogate_key_null_"
 
 # Vendor codes and the company names of the main project.
 VENDOR_NAMES = {1: "Creative Mobile Technologies", 2: "VeriFone Inc.", 4: "Unknown/Other"}
-# The course project spells the same three vendors differently.
-VENDOR_NAMES_COURSE = {1: "Creative Mobile Technologies, LLC", 2: "VeriFone, Inc.", 4: "Unknown Vendor"}
+# The simplified trip models spell the same three vendors differently.
+VENDOR_NAMES_SHORT_MODELS = {1: "Creative Mobile Technologies, LLC", 2: "VeriFone, Inc.", 4: "Unknown Vendor"}
 
 
 def col_of(c: str | Column) -> Column:

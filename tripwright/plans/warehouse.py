@@ -194,8 +194,8 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     return agg.withColumn("pickup_zone", F.coalesce(F.col("pickup_zone"), F.lit("Unknown Zone")))
 
 
-def fact_trips_course_variant(green: DataFrame, yellow: DataFrame) -> DataFrame:
-    """Course variant: shared columns, ``taxi_type`` GREEN/YELLOW, surrogate id,
+def fact_trips_basic(green: DataFrame, yellow: DataFrame) -> DataFrame:
+    """Simplified fact: shared columns, ``taxi_type`` GREEN/YELLOW, surrogate id,
     deduplicated, no lookups."""
     shared = [c for c in YELLOW_STAGED]
     unioned = (green.select(*shared).withColumn("taxi_type", F.lit("GREEN"))
@@ -307,6 +307,6 @@ def dim_vendors_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return dim_vendors(TripWarehouse(spark, data_dir).fact())
 
 
-def fact_trips_course_variant_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_trips_basic_query(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = TripWarehouse(spark, data_dir)
-    return fact_trips_course_variant(wh.stg_green(), wh.stg_yellow())
+    return fact_trips_basic(wh.stg_green(), wh.stg_yellow())
