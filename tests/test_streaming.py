@@ -128,3 +128,17 @@ def test_late_event_beyond_watermark_is_dropped(spark):
                      sink, f"{root}/ckpt", J.REPLAY_TRIGGER)
     got = {(r.PULocationID, r.num_trips) for r in sink.read(spark).collect()}
     assert got == {(1, 30), (4, 1), (3, 1)}
+
+
+def test_processing_time_trigger_gives_the_replay_result(spark, sf0001):
+    r = J.Replay(spark, sf0001, "test_trigger")
+    live = r.table("live", J.PASS_THROUGH)
+    query = J.stream_pass_through(r.source(), live, r.table("q1", J.QUARANTINE), r.checkpoint("live"),
+                                  {"processingTime": "1 second"})
+    query.processAllAvailable()
+    query.stop()
+    replayed = r.table("replayed", J.PASS_THROUGH)
+    J.stream_pass_through(r.source(), replayed, r.table("q2", J.QUARANTINE), r.checkpoint("replayed"),
+                          J.REPLAY_TRIGGER)
+    assert sorted(map(tuple, live.read(spark).collect()), key=str) == \
+        sorted(map(tuple, replayed.read(spark).collect()), key=str)
