@@ -87,3 +87,22 @@ def test_counted_crawl_reads_pages_from_the_reported_total(spark):
     log = new_work_dir(spark, "test_counted") + "/log"
     pages = fetch_counted_crawl(spark, _fake_search, 3, log, pages_per_task=1)
     assert sorted(r.page for r in pages.collect()) == [1, 2, 3]
+
+
+def test_failed_fetches_are_retried_and_logged(spark):
+    import os
+    marks = local_path(new_work_dir(spark, "test_retry_marks"))
+
+    def flaky_feed(crawl_id, page):
+        # Made-up feed for the test: every page fails once, then answers.
+        mark = os.path.join(marks, f"{crawl_id}-{page}")
+        if not os.path.exists(mark):
+            open(mark, "w").close()
+            return 500, '{"error": "busy"}'
+        return _fake_feed(crawl_id, page)
+
+    log = new_work_dir(spark, "test_retry") + "/log"
+    pages = fetch_crawl(spark, flaky_feed, 9, log, wave=8, pages_per_task=4)
+    statuses = sorted((r.page, r.http_status) for r in pages.collect())
+    assert (1, 500) in statuses and (1, 200) in statuses
+    assert len(feed_records(pages).collect()) == 10
