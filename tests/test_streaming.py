@@ -142,3 +142,30 @@ def test_processing_time_trigger_gives_the_replay_result(spark, sf0001):
                           J.REPLAY_TRIGGER)
     assert sorted(map(tuple, live.read(spark).collect()), key=str) == \
         sorted(map(tuple, replayed.read(spark).collect()), key=str)
+
+
+def test_forgotten_commit_is_run_again(spark, sf0001):
+    import os
+    from tripwright.session import local_path, new_work_dir
+    from tripwright.streaming.replay import file_source, write_topic_log
+    from tripwright.sources.tables import read_table
+    root = new_work_dir(spark, "test_forget")
+    topic = f"{root}/topic"
+    write_topic_log(read_table(spark, sf0001, "ride_messages"), topic, segments=2)
+    calls = []
+    sink = J.KeyedTable(f"{root}/sink", J.PASS_THROUGH)
+
+    def handler(batch, batch_id):
+        calls.append(batch_id)
+        sink.write(batch.filter("is_valid").select(
+            "PULocationID", "DOLocationID", "trip_distance", "total_amount",
+            batch.event_time.alias("pickup_datetime")), batch_id)
+
+    stream = J.decode_messages(file_source(spark, topic, 1).filter("topic = 'rides'"))
+    J.run_batches(stream, handler, f"{root}/ckpt", J.REPLAY_TRIGGER)
+    before = sorted(map(tuple, sink.read(spark).collect()), key=str)
+    last = J.forget_last_commit(spark, f"{root}/ckpt")
+    J.run_batches(stream, handler, f"{root}/ckpt", J.REPLAY_TRIGGER)
+    assert calls.count(last) == 2
+    assert os.path.exists(local_path(f"{root}/ckpt/commits/{last}"))
+    assert sorted(map(tuple, sink.read(spark).collect()), key=str) == before
