@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tripwright.llm.shards import into_shards
 from tripwright.llm.words import run_hashes, small_slices, split_words
 
-FREQUENT = 1e-5
+FREQUENT = 1e-4
 DISCOUNT = 0.5
 SHARD_BYTES = 12_000_000
 END = np.uint64(0x5DEECE66D)  # stands for the end of a text
@@ -191,9 +191,10 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     sequences = totals(by_shard.cogroup(frequent.groupBy("shard")).applyInArrow(_count_sequences, _COUNTS))
     followed = sequences.filter("lead and c > 0").groupBy("ctx").agg(F.sum(F.col("c") - DISCOUNT).alias("followed")) \
         .withColumnRenamed("ctx", "key")
-    known = words.select("key", "shard", "c").unionByName(sequences.select("key", "shard", "c")) \
-        .join(followed, "key", "left") \
-        .select("shard", "key", "c", F.coalesce("followed", F.lit(0.0)).alias("followed"),
+    # Joined one by one, both tables stay partitioned by key; the same columns everywhere let Spark reuse shuffles.
+    known = words.withColumn("ctx", F.lit(0)).select("key", "ctx", "shard", "c").join(followed, "key", "left").unionByName(
+        sequences.select("key", "ctx", "shard", "c").join(followed, "key", "left")) \
+        .select("shard", "key", "ctx", "c", F.coalesce("followed", F.lit(0.0)).alias("followed"),
                 *[size[k].alias(k) for k in ("n", "v", "once")])
     scored = by_shard.cogroup(known.groupBy("shard")).applyInArrow(
         _score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
