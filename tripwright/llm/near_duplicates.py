@@ -157,14 +157,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     features = stored(_features(texts, shingle, percent), "features")
     filled = features.filter("n > 0")
     members = stored(filled.groupBy("grp", "n", "whole").agg(F.min("doc_id").alias("member")), "members")
-    leaders = filled.groupBy("grp", "n").agg(F.min("doc_id").alias("leader"), F.any_value("prefix").alias("prefix"))
-    tokens = stored(leaders.select("grp", "n", "leader", F.posexplode("prefix").alias("pos", "token")), "prefixes")
-
+    leaders = filled.groupBy("grp", "n").agg(F.min("doc_id").alias("leader"), F.any_value("prefix").alias("prefix"),
+                                             (F.min("whole") != F.max("whole")).alias("several"))
+    tokens = stored(leaders.select("grp", "n", "leader", "several", F.posexplode("prefix").alias("pos", "token")), "prefixes")
+
+    # Prefix shingles that only one member has are most of them; the others are kept for both rounds.
+    shared = tokens.groupBy("token").agg(F.min("leader").alias("b"), F.max("leader").alias("last"), F.max("several").alias("several")) \
+        .filter("b != last or several").select("token", "b")
+    met = stored(tokens.drop("several").join(shared, "token"), "shared-prefixes")
     # One comparison per member at most: with the leader of its group, or as a leader with another.
-    shared = tokens.groupBy("token").agg(F.min("leader").alias("b"), F.count("*").alias("groups"),
-                                         F.min_by("n", "leader").alias("n_b")).filter("groups > 1")
-    met = tokens.join(shared, "token")
-    nearest = met.filter(_sizes_fit("n", "n_b", percent)).filter("leader != b") \
+    nearest = met.filter("leader != b") \
         .groupBy("leader", "b").count().groupBy("leader").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
     led = members.join(leaders.select("grp", "leader"), "grp").filter("member != leader") \
         .select(F.col("member").alias("a"), F.col("leader").alias("b"))
@@ -178,7 +180,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     # What is left: groups in different components that share prefix shingles.
     placed = stored(members.join(found, F.col("member") == F.col("node"), "left")
                     .select("grp", "n", "member", F.coalesce("component", "member").alias("part")), "placed")
-    sides = tokens.select("token", "pos", "grp").join(placed.select("grp", "n", "part").distinct(), "grp")
+    sides = met.select("token", "pos", "grp").join(placed.select("grp", "n", "part").distinct(), "grp")
     mixed = sides.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high")
     open_ = sides.join(mixed.select("token"), "token")
     left, right = (open_.select("token", *[F.col(c).alias(c + s) for c in ("pos", "grp", "n", "part")]) for s in "12")
