@@ -112,6 +112,9 @@ def insert_into(spark: SparkSession, df: DataFrame, table: str, overwrite: bool
     spec = bucket_spec(spark, table)
     if spec:
         aligned = aligned.repartition(spec[1], *spec[0])
+    elif parts := _partition_cols(spark, table):
+        # Few files per partition, and several tasks for a large one.
+        aligned = aligned.hint("rebalance", *parts)
     if not overwrite:
         aligned.write.insertInto(table)
         return
@@ -174,7 +177,10 @@ def upsert_partitions(spark: SparkSession, new: DataFrame, table: str, key: str)
         insert_into(spark, merged.checkpoint(eager=True), table, overwrite=True)
         return
     touched = bounded_broadcast(new.select(*parts).distinct())
-    stored = spark.table(table).join(touched, parts, "left_semi")
+    touched = touched.toDF(*[f"_touched_{i}" for i in range(len(parts))])
+    stored = spark.table(table)
+    same = [stored[c].eqNullSafe(F.col(f"_touched_{i}")) for i, c in enumerate(parts)]
+    stored = stored.join(touched, same, "left_semi")
     kept = stored.join(new.select(key), key, "left_anti")
     merged = kept.unionByName(new).checkpoint(eager=True)
     insert_into(spark, merged, table, overwrite=True)
@@ -238,7 +244,8 @@ def days_between(start, end) -> list[dt.date]:
 def reload_staging(spark: SparkSession, df: DataFrame, table: str, columns: Sequence[str]) -> None:
     """Empty a staging table and load ``df`` into the listed columns (the
     others stay NULL), replacing whatever the table held."""
-    insert_into(spark, df.select(*columns), table, overwrite=True)
+    spark.sql(f"TRUNCATE TABLE {_q(table)}")
+    insert_into(spark, df.select(*columns), table)
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:

@@ -51,10 +51,10 @@ def check_freshness(df: DataFrame, ts: str, now, warn_hours: float = 24,
     """One row: the newest ``ts`` and ``pass``/``warn``/``error`` for its age at ``now``."""
     now_col = F.lit(str(now)).cast("timestamp_ntz")
     newest = df.agg(F.max(ts).alias("max_loaded_at"))
-    age = F.timestamp_diff("SECOND", F.col("max_loaded_at"), now_col)
+    age = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), now_col)
     status = (F.when(F.col("max_loaded_at").isNull(), "error")
-              .when(age <= F.lit(int(warn_hours * 3600)), "pass")
-              .when(age <= F.lit(int(error_hours * 3600)), "warn")
+              .when(age <= F.lit(int(warn_hours * 3_600_000_000)), "pass")
+              .when(age <= F.lit(int(error_hours * 3_600_000_000)), "warn")
               .otherwise("error"))
     cols = [F.lit(source).alias("source")] if source is not None else []
     return newest.select(*cols, "max_loaded_at", status.alias("status"))

@@ -52,7 +52,7 @@ def taken_pages(pages: DataFrame) -> DataFrame:
     latest = Window.partitionBy("crawl_id", "page").orderBy(F.col("fetched_at").desc())
     ok = ok.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1").drop("_rn")
     records = F.from_json("body", T.ArrayType(TRIP_RECORD))
-    not_array = records.isNull() | ~F.ltrim(F.col("body")).startswith("[")
+    not_array = records.isNull() | ~F.col("body").rlike(r"^\s*\[")
     ok = ok.withColumn("records", F.when(not_array, F.raise_error(
         F.concat(F.lit("page body is not a JSON array: crawl "), F.col("crawl_id").cast("string"),
                  F.lit(" page "), F.col("page").cast("string")))).otherwise(records))

@@ -29,25 +29,20 @@ RAW = {"yellow": YELLOW_RAW, "green": GREEN_RAW, "fhv": FHV_RAW}
 PICKUP = {"yellow": "tpep_pickup_datetime", "green": "lpep_pickup_datetime", "fhv": "pickup_datetime"}
 DROPOFF = {"yellow": "tpep_dropoff_datetime", "green": "lpep_dropoff_datetime", "fhv": "dropOff_datetime"}
 
-# Column descriptions kept on landed tables.
+# What the loading jobs and reports use these columns for; kept on landed tables.
 LANDED_COMMENTS = {
-    "unique_row_id": "MD5 of the identifying trip fields, used to skip rows already landed",
-    "filename": "Monthly source file the row was loaded from",
-    "VendorID": "Provider code: 1 Creative Mobile Technologies, 2 VeriFone Inc., 4 unknown",
-    "passenger_count": "Number of passengers reported by the driver",
-    "trip_distance": "Trip distance in miles reported by the taximeter",
-    "PULocationID": "Zone where the meter was engaged",
-    "DOLocationID": "Zone where the meter was disengaged",
-    "payment_type": "How the passenger paid",
-    "fare_amount": "Time-and-distance fare calculated by the meter",
-    "tip_amount": "Tip amount; cash tips are not included",
-    "total_amount": "Total amount charged to passengers, cash tips excluded",
+    "unique_row_id": "Content hash; a later load skips rows whose hash is stored",
+    "filename": "Partition column: the month's file, without its folder",
+    "VendorID": "First part of the natural trip key; staging drops rows without it",
+    "PULocationID": "Zone id as text; joins the zone lookup after staging casts it",
+    "payment_type": "Code of the payment lookup; missing codes become 0",
+    "total_amount": "Summed by the monthly revenue mart; negative for refunds",
 }
 
 
-# Hash buckets of landed tables on ``unique_row_id``; size it so that a bucket
-# of the whole table is a few hundred MB (thousands on a large cluster).
-LANDED_BUCKETS = 8
+# Hash buckets of landed tables on ``unique_row_id``.  0 leaves them out, and the number of
+# write tasks follows the data; a fixed number fixes the tasks too.
+LANDED_BUCKETS = 0
 
 
 def file_name(service: str, month: str) -> str:

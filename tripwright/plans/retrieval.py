@@ -49,7 +49,7 @@ def chunk_documents(docs: DataFrame, chunk_words: int, id_col: str = "doc_id",
         raise ValueError("chunk size must be at least one word")
     runs = F.regexp_extract_all(
         F.coalesce(F.col(text_col), F.lit("")),
-        F.lit(rf"(?U)\S+(?:\s+\S+){{0,{chunk_words - 1}}}"), 0)
+        F.lit(rf"(?U)\S++(?:\s++\S++){{0,{chunk_words - 1}}}+"), 0)
     chunks = F.transform(runs, lambda c: F.regexp_replace(c, WORD_SEPARATORS, " "))
     return (docs.select(id_col, chunks.alias("_chunks"))
             .select(id_col, F.posexplode("_chunks").alias("chunk_no", "chunk_text")))

@@ -46,8 +46,10 @@ class _PageReader(DataSourceReader):
             for _ in range(self.retries + 1):
                 status, body = self.fetch(self.crawl_id, page)
                 yield (self.crawl_id, page, dt.datetime.now(dt.timezone.utc), status, body)
-                if status < 500:
+                if status == 200:
                     break
+            else:
+                raise RuntimeError(f"page {page} of crawl {self.crawl_id} still fails with status {status}")
 
 
 def page_source(fetch: Fetch) -> type[DataSource]:
@@ -70,13 +72,16 @@ def page_source(fetch: Fetch) -> type[DataSource]:
 
 
 def fetch_crawl(spark: SparkSession, fetch: Fetch, crawl_id: int, log_path: str,
-                wave: int = 32, pages_per_task: int = 4, max_pages: int = 100_000) -> DataFrame:
+                wave: int = 32, pages_per_task: int = 4) -> DataFrame:
     """Fetch a crawl's pages in parallel waves until a wave holds an empty
-    page, appending every fetch to the Parquet page log at ``log_path``."""
+    page, appending every fetch to the Parquet page log at ``log_path``.
+
+    A page that fails is asked for again, whatever the status; one that keeps
+    failing ends the crawl with an error, so no gap is stored unnoticed."""
     spark.dataSource.register(page_source(fetch))
     first = 1
-    while first <= max_pages:
-        last = min(first + wave - 1, max_pages)
+    while True:
+        last = first + wave - 1
         pages = (spark.read.format("paged_feed").option("crawl_id", crawl_id)
                  .option("first_page", first).option("last_page", last)
                  .option("pages_per_task", pages_per_task).load())

@@ -40,6 +40,9 @@ EVENT_FIELDS = T.StructType([
     T.StructField("lpep_dropoff_datetime", T.StringType()),
 ])
 
+# Epoch milliseconds of the years 1 to 9999, the range of a timestamp.
+EPOCH_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+
 DECODED = ["PULocationID", "DOLocationID", "passenger_count", "trip_distance", "tip_amount",
            "total_amount"]
 
@@ -50,14 +53,18 @@ def message_text(value: str | Column = "value") -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True for valid UTF-8 text holding exactly one JSON object."""
-    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    # As the only element of an array, an object with anything after it is malformed or not alone.
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & alone, F.lit(False))
 
 
 def event_time(topic: Column, fields: Column) -> Column:
     """Event time of a decoded message: epoch milliseconds on ``rides`` (and on
-    replay control messages), a ``yyyy-MM-dd HH:mm:ss`` text otherwise."""
+    replay control messages), a ``yyyy-MM-dd HH:mm:ss`` text otherwise.  NULL for an
+    epoch outside the years 1 to 9999."""
     return (F.when(topic == F.lit(GREEN_TOPIC), parse_event_time(fields["lpep_pickup_datetime"]))
-            .otherwise(F.timestamp_millis(fields["tpep_pickup_datetime"])))
+            .when(fields["tpep_pickup_datetime"].between(*EPOCH_RANGE),
+                  F.timestamp_millis(fields["tpep_pickup_datetime"])))
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -390,7 +390,7 @@ def stream_restart_resume_query(spark: SparkSession, data_dir: str, segments: in
             write_topic_log(parts[k], topic)
         else:
             write_end_marker(spark, topic)
-        run_batches(sessions(file_source(spark, topic, 1), REPLAY_LATENESS), detail.write,
+        run_batches(sessions(file_source(spark, topic), REPLAY_LATENESS), detail.write,
                     checkpoint, REPLAY_TRIGGER)
         if k == segments // 2:
             forget_last_commit(spark, checkpoint)
