@@ -150,6 +150,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
+        # Later steps read the table.  Spark deletes the shuffle files behind it once the driver
+        # has collected the plan as garbage, which by itself may take half an hour.
+        spark.sparkContext._jvm.System.gc()
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
