@@ -7,8 +7,9 @@ compared:
 
 1. equal sets are one member, represented by their smallest id;
 2. members are compared with their group's leader, and leaders with the one
-   leader that they share most prefix shingles with: at most one comparison
-   per member, which already joins up nearly all copies;
+   leader that they share most prefix shingles with, if these are enough to be
+   similar: at most one comparison per member, which already joins up nearly
+   all copies;
 3. only groups that still lie in different components and can reach the
    asked similarity by their prefixes are expanded into pairs of members.
 
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tripwright.llm.components import connected_components
 from tripwright.llm.words import Words, mix, run_hashes, small_slices, split_words
+from tripwright.operators.relational import bounded_broadcast
 from tripwright.session import new_work_dir
 
 # Counters that estimate how many texts hold a shingle; a fixed size at any scale.
@@ -127,15 +129,26 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
                         keep[i] = 100 * common >= percent * (len(x) + len(y) - common)
                 yield part.select(["a", "b"]).filter(pa.array(keep))
 
-    other = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(texts.withColumnRenamed("doc_id", "a"), "a").join(other, "b") \
-        .select("a", "b", "text", "text_b").mapInArrow(compare, "a long, b long")
+    # Only the texts that take part are shuffled.
+    wanted = bounded_broadcast(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
+    texts = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    one, two = (texts.select(F.col("doc_id").alias(i), F.col("text").alias(t)) for i, t in (("a", "text"), ("b", "text_b")))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "text", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def _sizes_fit(a: str, b: str, percent: int) -> Column:
     return (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
 
 
+def _unseen(percent: int) -> Column:
+    """Most shingles that sets of ``n1`` and ``n2`` can share beyond those in both prefixes.
+
+    All shingles up to the end of the prefix that ends first are known, so the
+    rest of that set bounds what is left.
+    """
+    return F.ceil(F.greatest("n1", "n2") * percent / 100) - 1
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row with an id.
 
@@ -169,15 +182,15 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
         .filter("b != last or several").select("token", "b")
     met = stored(tokens.drop("several").join(shared, "token"), "shared-prefixes")
     # One comparison per member at most: with the leader of its group, or as a leader with another.
-    nearest = met.filter("leader != b") \
-        .groupBy("leader", "b").count().groupBy("leader").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
+    # ``met`` names only the smallest leader of a shingle, so half of the needed ones are enough here.
+    nearest = met.filter("leader != b").groupBy("leader", F.col("n").alias("n1"), "b").count() \
+        .join(leaders.select(F.col("leader").alias("b"), F.col("n").alias("n2")), "b").filter(_sizes_fit("n1", "n2", percent)) \
+        .filter((100 + percent) * (2 * F.col("count") + _unseen(percent)) >= percent * (F.col("n1") + F.col("n2"))) \
+        .groupBy("leader").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
     led = members.join(leaders.select("grp", "leader"), "grp").filter("member != leader") \
         .select(F.col("member").alias("a"), F.col("leader").alias("b"))
     first = stored(led.union(nearest.select("leader", "b")), "first-pairs")
-    # Texts that any comparison can need.
-    wanted = led.select("a").union(led.select("b")).union(met.select("leader")).distinct()
-    compared = stored(texts.join(wanted.withColumnRenamed("a", "doc_id"), "doc_id").dropDuplicates(["doc_id"]), "texts")
-    links = stored(_similar(first, compared, shingle, percent), "first-links")
+    links = stored(_similar(first, texts, shingle, percent), "first-links")
     found = connected_components(links)
 
     # What is left: groups in different components that share prefix shingles.
@@ -187,7 +200,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     mixed = sides.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high")
     open_ = sides.join(mixed.select("token"), "token")
     left, right = (open_.select("token", *[F.col(c).alias(c + s) for c in ("pos", "grp", "n", "part")]) for s in "12")
-    reach = F.col("met") + F.least(F.col("n1") - 1 - F.col("last1"), F.col("n2") - 1 - F.col("last2"))
+    reach = F.col("met") + F.least(F.col("n1") - 1 - F.col("last1"), F.col("n2") - 1 - F.col("last2"), _unseen(percent))
     groups = left.join(right, "token").filter("part1 < part2").filter(_sizes_fit("n1", "n2", percent)) \
         .groupBy("grp1", "part1", "n1", "grp2", "part2", "n2") \
         .agg(F.count("*").alias("met"), F.max("pos1").alias("last1"), F.max("pos2").alias("last2")) \
@@ -195,7 +208,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     one, two = (placed.select(F.col("grp").alias("grp" + s), F.col("part").alias("part" + s), F.col("member").alias(m))
                 for s, m in (("1", "a"), ("2", "b")))
     rest = stored(groups.join(one, ["grp1", "part1"]).join(two, ["grp2", "part2"]).select("a", "b"), "rest-pairs")
-    late = stored(_similar(rest, compared, shingle, percent), "rest-links")
+    late = stored(_similar(rest, texts, shingle, percent), "rest-links")
     if not late.isEmpty():
         found = connected_components(links.union(late))
 
