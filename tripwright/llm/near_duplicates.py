@@ -33,6 +33,8 @@ from tripwright.session import new_work_dir
 
 # Counters that estimate how many texts hold a shingle; a fixed size at any scale.
 COUNTERS, PART = 1 << 20, 1 << 15
+# Bytes of text handled at once: what a worker holds beside its batch is about 40 times as much.
+SLICE_BYTES = 500_000
 
 
 def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +61,7 @@ def _frequencies(texts: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for part in small_slices(batch):
+            for part in small_slices(batch, size=SLICE_BYTES):
                 hashes, _ = _shingles(split_words(part.column("text"), fold_case=True), size)
                 total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         yield pa.RecordBatch.from_arrays(
@@ -94,7 +96,7 @@ def _features(texts: DataFrame, size: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in small_slices(batch):
+            for part in small_slices(batch, size=SLICE_BYTES):
                 hashes, first = _sets(split_words(part.column("text"), fold_case=True), size)
                 n = np.diff(first)
                 ranked = levels.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)] | (hashes >> np.uint64(8))
@@ -116,7 +118,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     """The rows of ``pairs`` (``a, b``) whose texts are similar enough, counted on the whole sets."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in small_slices(batch):
+            for part in small_slices(batch, size=SLICE_BYTES):
                 n = part.num_rows
                 both = pa.concat_arrays([part.column("text"), part.column("text_b")])
                 hashes, first = _sets(split_words(both, fold_case=True), size)
