@@ -1,8 +1,10 @@
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.oracle_compare import assert_same
 from tripwright.streaming import jobs as J
 from tripwright.streaming import jobs_sql as S
+from tripwright.streaming.sinks import KeyedTable
 
 CASES = [
     (J.decode_ride_messages_query, S.DECODE_RIDE_MESSAGES_SQL, False),
@@ -169,3 +171,16 @@ def test_forgotten_commit_is_run_again(spark, sf0001):
     assert calls.count(last) == 2
     assert os.path.exists(local_path(f"{root}/ckpt/commits/{last}"))
     assert sorted(map(tuple, sink.read(spark).collect()), key=str) == before
+
+
+def test_best_row_is_written_only_when_it_changes(spark, tmp_path):
+    schema = StructType().add("window_start", "integer").add("total_tip_amount", "double")
+    detail = KeyedTable(f"{tmp_path}/detail", schema)
+    top = KeyedTable(f"{tmp_path}/top", StructType([*StructType().add("ranking_key", "integer"), *schema]))
+    for start, tips in enumerate([5.0, 3.0, 9.0]):
+        spark.createDataFrame([(start, tips)], schema).write.mode("append").parquet(f"{tmp_path}/windows")
+        windows = spark.readStream.schema(schema).parquet(f"{tmp_path}/windows")
+        J.stream_with_top(windows, detail, top, J.TIP_ORDER, f"{tmp_path}/checkpoint",
+                          trigger={"availableNow": True})
+    written = top.read_batches(spark).orderBy("batch_id").collect()
+    assert [(r.batch_id, r.total_tip_amount) for r in written] == [(0, 5.0), (2, 9.0)]

@@ -248,9 +248,9 @@ def stream_with_top(windows: DataFrame, detail: KeyedTable, top: KeyedTable,
             .orderBy(F.col("batch_id").desc()).limit(1)
         fields = [f.name for f in top.schema.fields if f.name != "ranking_key"]
         pool = stored.select(*fields).unionByName(candidates.select(*fields))
-        winner = best_of(pool, order).select(F.lit(1).alias("ranking_key"), *fields)
-        if not candidates.isEmpty():
-            top.write(winner, batch_id)
+        better = best_of(pool, order).subtract(stored.select(*fields))
+        if not better.isEmpty():
+            top.write(better.select(F.lit(1).alias("ranking_key"), *fields), batch_id)
         batch.unpersist()
 
     return run_batches(windows, handle, checkpoint, trigger)
