@@ -3,9 +3,11 @@
 All texts, credentials included, are made up for these tests.
 """
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,6 +138,28 @@ def test_language_model_prefers_seen_word_order(spark, docs):
     assert scores[0]["score"] > scores[90]["score"] + 1
 
 
+def test_language_model_counts_rare_words_in_order(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcdefgh", k=1500)) for _ in range(20)] + ["once upon a time", "upon once time a", "time", ""]
+    got = _by_id(score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id") != 21))
+    tokens = [[*t.split(), None] for t in texts]
+    runs = lambda t, size: [tuple(t[i:i + size]) for i in range(len(t) - size + 1)]
+    counts = Counter(r for i, t in enumerate(tokens) if i != 21 for size in (1, 2, 3) for r in runs(t, size))
+    after = Counter(r[:-1] for r in counts)
+    words = {r: c for r, c in counts.items() if len(r) == 1}
+    lost = (list(words.values()).count(1) + 0.5) / (len(words) + 1)
+
+    def probability(run):
+        if len(run) == 1:
+            return (counts[run] - lost) / sum(words.values())
+        shorter, seen = probability(run[1:]), counts[run[:-1]]
+        return (max(counts[run] - 0.5, 0) + 0.5 * after[run[:-1]] * shorter) / seen if seen else shorter
+
+    for i, t in enumerate(tokens):
+        expected = sum(math.log10(probability(tuple(t[max(0, k - 2):k + 1]))) for k in range(len(t)))
+        assert got[i]["score"] == pytest.approx(expected)
+
+
 def test_token_counts_equal_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)

@@ -1,12 +1,18 @@
-"""Score texts with a trigram model held as a weighted backoff automaton.
-
-Words are counted over all training texts.  Sequences of two and three words
-are counted where every word makes up at least ``FREQUENT`` of the tokens,
-which bounds the number of contexts at any corpus size.  Every shard of
-documents receives the counts of the words and sequences that it holds, turns
-them into states with weighted arcs, and reads its texts once from left to
-right: a word without an arc falls back to the shorter context, at the price of
-that state's failure weight.
+"""Score texts with a trigram model read as a weighted backoff automaton.
+
+Every word, pair and triple of the training texts counts.  The states of the
+automaton are the contexts that training saw: no word, one word, two words.  A
+state has an arc for each word that followed it; any other word falls back to
+the shorter context, at the price of the state's failure weight.  The state
+before a token is the longest known context there, so the weights of all tokens
+of a shard are worked out together.
+
+Sequences are counted without a table that grows in one place.  Each shard of
+documents sends its distinct sequences, sorted by hash and packed, to the
+bucket of their hash range; the bucket adds them up and answers in the order
+asked, so the way back needs no keys.  Triples go first, then pairs, then
+words: the number of different words after a context is the number of longer
+sequences that begin with it, and each of those is reported by one shard only.
 
 Probabilities use absolute discounting.  The mass taken from seen words goes to
 one class of unseen words, in the proportion in which words seen once suggest
@@ -16,152 +22,153 @@ class add up to one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.llm.shards import into_shards
+from tripwright.llm.shards import into_shards, shard_count
 from tripwright.llm.words import run_hashes, small_slices, split_words
+from tripwright.session import new_work_dir
 
-FREQUENT = 1e-4
 DISCOUNT = 0.5
-SHARD_BYTES = 12_000_000
+SHARD_BYTES = 4_000_000
+SLICE_BYTES = 500_000  # split into words at once
 END = np.uint64(0x5DEECE66D)  # stands for the end of a text
 
-_COUNTS = "key long, ctx long, shard int, c long"
-
-
-def _tokens(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words and ends of all texts, each text's first token, and the text of each token."""
-    words = split_words(part.column("text"), fold_case=True)
-    first = words.first + np.arange(len(words.first))
-    return (np.insert(words.hashes, words.first[1:], END).view(np.int64), first,
-            np.repeat(np.arange(len(first) - 1), np.diff(first)))
+_ASKED = "bucket int, shard int, keys binary, seen binary, after binary"
+_TOLD = "shard int, size int, bucket int, seen binary, after binary, own binary, n long, v long, once long"
 
 
-def _place(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of ``keys`` in the sorted ``known``, and whether they are there."""
-    if not len(known):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return at, known[at] == keys
+def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words and ends of all texts, and the text of each token."""
+    hashes, lengths = [], []
+    for part in small_slices(table, size=SLICE_BYTES):
+        words = split_words(part.column("text"), fold_case=True)
+        hashes.append(np.insert(words.hashes, words.first[1:], END))
+        lengths.append(np.diff(words.first) + 1)
+    return np.concatenate(hashes), np.repeat(np.arange(table.num_rows), np.concatenate(lengths))
 
 
-def _sequences(tokens: np.ndarray, text: np.ndarray, frequent: np.ndarray, size: int) -> np.ndarray:
-    """Where ``size`` frequent tokens of one text follow each other."""
-    n = len(tokens) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.int64)
-    ok = text[:n] == text[size - 1:]
-    for k in range(size):
-        ok = ok & frequent[k:k + n]
-    return np.flatnonzero(ok)
+def _sequences(tokens: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``size`` tokens of one text follow each other, and their hashes."""
+    n = max(0, len(tokens) - size + 1)
+    at = np.flatnonzero(text[:n] == text[size - 1:size - 1 + n])
+    return at, _hashes(tokens, at, size)
 
 
 def _hashes(tokens: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    return run_hashes(tokens.view(np.uint64), at, at + size).view(np.int64)
-
-
-def _counted(shard: int, parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Table:
-    """Training counts per key; keys that only other texts hold count zero."""
-    keys, ctx, train = (np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, np.int64) for i in range(3))
-    keys, first, number = np.unique(keys, return_index=True, return_inverse=True)
-    counts = np.bincount(number, train, len(keys)).astype(np.int64)
-    return pa.table({"key": keys, "ctx": ctx[first], "shard": np.full(len(keys), shard, np.int32), "c": counts})
-
-
-def _count_words(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-    parts = []
-    for part in small_slices(table):
-        tokens, _, text = _tokens(part)
-        parts.append((tokens, np.zeros(len(tokens), np.int64), part.column("train").to_numpy()[text]))
-    return _counted(key[0].as_py(), parts)
-
-
-def _count_sequences(key: tuple[pa.Scalar, ...], table: pa.Table, frequent: pa.Table) -> pa.Table:
-    known, parts = np.sort(frequent.column("key").to_numpy()), []
-    for part in small_slices(table):
-        tokens, _, text = _tokens(part)
-        usual, train = _place(known, tokens)[1], part.column("train").to_numpy()
-        for size in (2, 3):
-            at = _sequences(tokens, text, usual, size)
-            parts.append((_hashes(tokens, at, size), tokens[at] if size == 2 else _hashes(tokens, at, 2), train[text[at]]))
-    return _counted(key[0].as_py(), parts)
-
-
-class BackoffAutomaton:
-    """States for the contexts of a batch of tokens: none, one frequent word, two frequent words."""
-
-    def __init__(self, tokens, text, alone, usual, keys, counts, followed):
-        """``alone``: log10 probability of each token without context; ``keys``, ``counts`` and
-        ``followed``: every known key, its count and the discounted count of what follows it."""
-        self.alone, self.usual = alone, usual
-
-        def distinct(size):
-            at = _sequences(tokens, text, usual, size)
-            h, first = np.unique(_hashes(tokens, at, size) if size > 1 else tokens[at], return_index=True)
-            place, _ = _place(keys, h)
-            return h, at[first], counts[place], followed[place]
-
-        (one, at1, c1, f1), (two, at2, c2, f2), (three, at3, c3, _) = map(distinct, (1, 2, 3))
-        self.width = len(one) + 1
-        self.word = np.where(usual, np.searchsorted(one, tokens), -1)
-        rest1, rest2 = 1 - f1 / np.maximum(c1, 1), 1 - f2 / np.maximum(c2, 1)
-        u, v = self.word[at2], self.word[at2 + 1]
-        p2 = np.maximum(c2 - DISCOUNT, 0) / np.maximum(c1[u], 1) + rest1[u] * 10 ** alone[at2 + 1]
-        uv, vw = (np.searchsorted(two, _hashes(tokens, at3 + k, 2)) for k in (0, 1))
-        p3 = np.maximum(c3 - DISCOUNT, 0) / np.maximum(c2[uv], 1) + rest2[uv] * p2[vw]
-        pairs = 1 + len(one)  # number of the first state of two words
-        arcs = lambda state, word, to, p, seen: zip(
-            (state * self.width + word)[seen].tolist(), zip(to[seen].tolist(), np.log10(p[seen]).tolist()))
-        # A pair that training never saw has no state of its own; the walk goes on from its last word.
-        self.arcs = dict(arcs(1 + u, v, pairs + np.arange(len(two)), p2, c2 > 0))
-        self.arcs.update(arcs(pairs + uv, self.word[at3 + 2], pairs + vw, p3, c3 > 0))
-        self.failure = [0] * pairs + (1 + v).tolist()
-        self.weight = [0.0, *np.log10(np.maximum(rest1, 1e-12)).tolist(), *np.log10(np.maximum(rest2, 1e-12)).tolist()]
-
-    def scores(self, first: np.ndarray) -> np.ndarray:
-        """log10 probability of each text."""
-        arcs, failure, weight, width = self.arcs, self.failure, self.weight, self.width
-        out = np.zeros(len(first) - 1)
-        words, alone = self.word.tolist(), self.alone.tolist()
-        for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
-            state, total = 0, 0.0
-            for word, p in zip(words[a:b], alone[a:b]):
-                while state:
-                    arc = arcs.get(state * width + word) if word >= 0 else None
-                    if arc:
-                        state = arc[0]
-                        total += arc[1]
-                        break
-                    total += weight[state]
-                    state = failure[state]
-                else:
-                    total += p
-                    state = word + 1
-            out[i] = total
-        return out
-
-
-def _score(table: pa.Table, counted: pa.Table) -> pa.Table:
-    order = np.argsort(counted.column("key").to_numpy())
-    keys, counts, followed = (counted.column(c).to_numpy()[order] for c in ("key", "c", "followed"))
-    n, v, once = (int(counted.column(c)[0].as_py() or 0) for c in ("n", "v", "once"))
-    out = {"doc_id": [], "n_tokens": [], "n_known": [], "base_score": [], "score": []}
-    discount = (once + 0.5) / (v + 1)
-    for part in small_slices(table):
-        tokens, first, text = _tokens(part)
-        c = counts[_place(keys, tokens)[0]]
-        alone = np.log10(np.where(c > 0, c - discount, max(discount * v, 1)) / max(n, 1))
-        usual = (c >= FREQUENT * n) & (c > 0)
-        add = lambda values: np.bincount(text, values, part.num_rows)
-        out["doc_id"].append(part.column("doc_id").to_numpy())
-        out["n_tokens"].append(np.diff(first))
-        out["n_known"].append(add(c > 0).astype(np.int64))
-        out["base_score"].append(add(np.log10((c + 1) / (n + v + 1))))
-        out["score"].append(BackoffAutomaton(tokens, text, alone, usual, keys, counts, followed).scores(first))
-    return pa.table({k: np.concatenate(v) for k, v in out.items()})
+    return tokens[at] if size == 1 else run_hashes(tokens, at, at + size)
+
+
+def _pack(keys: np.ndarray) -> bytes:
+    """Sorted keys as their differences, high bytes first: those are zero and take no room once compressed."""
+    return np.diff(keys, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(">u8").ravel().astype(np.uint64), dtype=np.uint64)
+
+
+def _answers(told: pa.Table, size: int, column: str, kind: type) -> np.ndarray:
+    """What the buckets told about a shard's distinct sequences, in the order of their hashes."""
+    rows = told.filter(pa.compute.equal(told.column("size"), size))
+    order = np.argsort(rows.column("bucket").to_numpy())
+    values = rows.column(column).to_pylist()
+    return np.frombuffer(b"".join([values[i] for i in order]), kind)
+
+
+def _ask(key: tuple[pa.Scalar, ...], table: pa.Table, told: pa.Table | None, size: int, buckets: int) -> pa.Table:
+    """The distinct sequences of a shard by bucket, with their count in training and the words after them
+    that this shard reports."""
+    tokens, text = _tokens(table)
+    at, hashes = _sequences(tokens, text, size)
+    keys, number = np.unique(hashes, return_inverse=True)
+    seen = np.bincount(number, table.column("train").to_numpy()[text[at]], len(keys)).astype(np.uint32)
+    after = np.zeros(len(keys), np.uint32)
+    if told is not None:
+        at, hashes = _sequences(tokens, text, size + 1)
+        first = np.unique(hashes, return_index=True)[1]
+        own = at[first[_answers(told, size + 1, "own", np.bool_)]]
+        after += np.bincount(np.searchsorted(keys, _hashes(tokens, own, size)), minlength=len(keys)).astype(np.uint32)
+    starts = np.searchsorted(keys, np.array([b * 2**64 // buckets for b in range(buckets)], np.uint64))
+    ends = np.append(starts[1:], len(keys))
+    filled = np.flatnonzero(ends > starts)
+    packed = lambda values: pa.array([values[starts[b]:ends[b]].tobytes() for b in filled], pa.binary())
+    return pa.table({"bucket": filled.astype(np.int32), "shard": np.full(len(filled), key[0].as_py(), np.int32),
+                     "keys": pa.array([_pack(keys[starts[b]:ends[b]]) for b in filled], pa.binary()), "seen": packed(seen), "after": packed(after)})
+
+
+def _tell(key: tuple[pa.Scalar, ...], table: pa.Table, size: int) -> pa.Table:
+    """Totals for every sequence that a shard asked about; ``own`` marks it for the first shard that trains on it."""
+    shards = table.column("shard").to_numpy()
+    order = np.argsort(shards)  # the same shard reports a sequence however often this runs
+    asked = {c: table.column(c).to_pylist() for c in ("keys", "seen", "after")}
+    keys = np.concatenate([_unpack(asked["keys"][i]) for i in order])
+    seen, after = (np.frombuffer(b"".join([asked[c][i] for i in order]), np.uint32) for c in ("seen", "after"))
+    ends = np.cumsum([len(asked["keys"][i]) // 8 for i in order])
+    del asked
+    distinct, number = np.unique(keys, return_inverse=True)
+    total, follow = (np.bincount(number, c, len(distinct)).astype(np.int64) for c in (seen, after))
+    trained = np.flatnonzero(seen)[::-1]
+    first = np.full(len(distinct), -1)
+    first[number[trained]] = trained  # of equal places the last one written stays
+    own = np.zeros(len(keys), bool)
+    own[first[first >= 0]] = True
+    packed = lambda values: pa.array([v.tobytes() for v in np.split(values, ends[:-1])], pa.binary())
+    once_per_bucket = lambda value: np.append(np.int64(value), np.zeros(len(order) - 1, np.int64))
+    return pa.table({
+        "shard": shards[order], "size": np.full(len(order), size, np.int32), "bucket": np.full(len(order), key[0].as_py(), np.int32),
+        "seen": packed(total[number]), "after": packed(follow[number]), "own": packed(own),
+        "n": once_per_bucket(total.sum()), "v": once_per_bucket((total > 0).sum()), "once": once_per_bucket((total == 1).sum())})
+
+
+def _score(table: pa.Table, told: pa.Table, n: int, v: int, once: int) -> pa.Table:
+    """Scores of a shard's texts; training has ``n`` tokens, ``v`` different ones, ``once`` of them seen once."""
+    tokens, text = _tokens(table)
+
+    def ending_here(size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Count of the ``size`` tokens up to each token, and of the different words after them."""
+        at, hashes = _sequences(tokens, text, size)
+        number = np.unique(hashes, return_inverse=True)[1]
+        out = np.zeros((2, len(tokens)), np.int64)
+        for row, column in zip(out, ("seen", "after")):
+            row[at + size - 1] = _answers(told, size, column, np.int64)[number]
+        return out[0], out[1]
+
+    def step(shorter: np.ndarray, count: np.ndarray, context: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """Weight of each token from the context before it: its arc, or the failure weight times ``shorter``."""
+        seen, after = (np.where(text == np.roll(text, 1), np.roll(c, 1), 0) for c in context)
+        seen[:1] = 0
+        failure = np.where(seen > 0, DISCOUNT * after / np.maximum(seen, 1), 1)
+        return np.maximum(count - DISCOUNT, 0) / np.maximum(seen, 1) + failure * shorter
+
+    one, two, (three, _) = map(ending_here, (1, 2, 3))
+    c, discount = one[0], (once + 0.5) / (v + 1)
+    alone = np.where(c > 0, c - discount, max(discount * v, 1)) / max(n, 1)
+    add = lambda values: np.bincount(text, values, table.num_rows)
+    return pa.table({
+        "doc_id": table.column("doc_id"), "n_tokens": add(None), "n_known": add(c > 0).astype(np.int64),
+        "train_tokens": np.full(table.num_rows, n, np.int64), "base_score": add(np.log10((c + 1) / (n + v + 1))),
+        "score": add(np.log10(step(step(alone, two[0], one), three, two)))})
+
+
+def _asking(size: int, buckets: int) -> Callable[..., pa.Table]:
+    if size == 3:
+        return lambda key, table: _ask(key, table, None, size, buckets)
+    return lambda key, table, told: _ask(key, table, told, size, buckets)
+
+
+def _telling(size: int) -> Callable[..., pa.Table]:
+    return lambda key, table: _tell(key, table, size)
+
+
+def _scoring(n: int, v: int, once: int) -> Callable[..., pa.Table]:
+    return lambda table, told: _score(table, told, n, v, once)
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
@@ -174,28 +181,20 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     every row with an id.  Null and empty texts hold the end only.  Without
     training rows every token is unseen.
     """
-    shards = into_shards(docs, SHARD_BYTES, 1, train=F.coalesce(train, F.lit(False)))
-    by_shard = shards.groupBy("shard")
-    same = Window.partitionBy("key")
-
-    def totals(counts: DataFrame) -> DataFrame:
-        """The count over all shards; ``lead`` marks one row per key."""
-        return counts.select("key", "ctx", "shard", F.sum("c").over(same).alias("c"),
-                             (F.col("shard") == F.min("shard").over(same)).alias("lead"))
-
-    words = totals(by_shard.applyInArrow(_count_words, _COUNTS))
-    size = words.filter("lead and c > 0").agg(
-        F.struct(F.sum("c").alias("n"), F.count("*").alias("v"), F.count_if(F.col("c") == 1).alias("once"))).scalar()
-    words = words.withColumn("size", size)
-    frequent = words.filter((F.col("c") > 0) & (F.col("c") >= FREQUENT * F.col("size.n"))).select("shard", "key")
-    sequences = totals(by_shard.cogroup(frequent.groupBy("shard")).applyInArrow(_count_sequences, _COUNTS))
-    followed = sequences.filter("lead and c > 0").groupBy("ctx").agg(F.sum(F.col("c") - DISCOUNT).alias("followed")) \
-        .withColumnRenamed("ctx", "key")
-    # Joined one by one, both tables stay partitioned by key; the same columns everywhere let Spark reuse shuffles.
-    known = words.withColumn("ctx", F.lit(0)).select("key", "ctx", "shard", "c").join(followed, "key", "left").unionByName(
-        sequences.select("key", "ctx", "shard", "c").join(followed, "key", "left")) \
-        .select("shard", "key", "ctx", "c", F.coalesce("followed", F.lit(0.0)).alias("followed"),
-                *[size[k].alias(k) for k in ("n", "v", "once")])
-    scored = by_shard.cogroup(known.groupBy("shard")).applyInArrow(
-        _score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    return scored.withColumn("train_tokens", F.coalesce(size["n"], F.lit(0)))
+    count = shard_count(docs, SHARD_BYTES, 1)
+    by_shard = into_shards(docs, shards=count, train=F.coalesce(train, F.lit(False))).groupBy("shard")
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "language-model")
+    told: dict[int, DataFrame] = {}
+    for size in (3, 2, 1):
+        shards = by_shard.cogroup(told[size + 1].groupBy("shard")) if told else by_shard
+        shards.applyInArrow(_asking(size, count), _ASKED).groupBy("bucket").applyInArrow(_telling(size), _TOLD) \
+            .write.parquet(f"{folder}/{size}", compression="zstd")
+        told[size] = spark.read.parquet(f"{folder}/{size}")
+        # The keys are not needed any more.  Spark deletes their shuffle files once the driver has
+        # collected the plan as garbage, which by itself may take half an hour.
+        spark.sparkContext._jvm.System.gc()
+    totals = told[1].agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "v", "once")]).first()
+    every = told[3].unionByName(told[2]).unionByName(told[1]).select("shard", "size", "bucket", "seen", "after")
+    return by_shard.cogroup(every.groupBy("shard")).applyInArrow(
+        _scoring(*totals), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double") \
+        .select("doc_id", "n_tokens", "n_known", "base_score", "score", "train_tokens")
