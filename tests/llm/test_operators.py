@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tripwright.llm import benchmark_overlap
 from tripwright.llm.benchmark_overlap import covered_words, find_benchmark_passages, remove_benchmark_passages
 from tripwright.llm.language_model import score_texts
 from tripwright.llm.near_duplicates import near_duplicate_groups
@@ -112,6 +113,18 @@ def test_benchmark_passages(spark, docs):
     assert len(_by_id(clean)[5]["text"].split()) == len(words) - 20
 
 
+def test_all_benchmark_items_are_cut_from_the_original_text(spark, monkeypatch):
+    words = [f"w{i}" for i in range(100)]
+    text = lambda a, b: " ".join(words[a:b])
+    docs = spark.createDataFrame([(1, text(0, 100)), (2, text(0, 50))], "doc_id long, text string")
+    # Each item overlaps the next by half; together they cover words 10 to 45.
+    items = spark.createDataFrame([(f"q{k}", text(k, k + 10)) for k in range(10, 40, 5)], "item_id string, text string")
+    monkeypatch.setattr(benchmark_overlap, "BLOCK_WORDS", 10)
+    assert len(benchmark_overlap._blocks(items)) > 1
+    clean = _by_id(remove_benchmark_passages(docs, items))
+    assert {i: r["text"].split() for i, r in clean.items()} == {1: words[:10] + words[45:]}
+
+
 def test_quality(docs, labels):
     got = _by_id(judge_quality(docs, labels))
     assert got[0]["n_words"] == 0 and got[0]["base_failed"] and not got[0]["kept"]

@@ -9,6 +9,7 @@ too short to hold a passage of known words are skipped beforehand.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from tripwright.llm.words import ALPHANUMERIC, Words, small_slices, split_words
 
 # Words of test items in one automaton; larger item tables are handled in several blocks.
 BLOCK_WORDS = 150_000
+# Slices of documents that wait in memory while the automata of several blocks read them in turn.
+HELD_SLICES = 32
 
 
 class SuffixAutomaton:
@@ -123,15 +126,52 @@ class ItemPassages:
         return found
 
 
-def _blocks(items: DataFrame, window: int) -> Iterator[tuple[list[str], list[str], int]]:
-    """The items in blocks that fit one automaton; at least one block, which may be empty."""
+def _blocks(items: DataFrame) -> list[tuple[list[str], list[str]]]:
+    """Ids and texts of the items in blocks that fit one automaton; at least one block, which may be empty."""
     rows = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")) \
         .filter("item_id is not null and text is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, -(-size // (6 * BLOCK_WORDS)))
-    for block in range(n):
-        part = rows.filter(F.pmod(F.xxhash64("item_id"), F.lit(n)) == block).distinct().collect()
-        yield [r["item_id"] for r in part], [r["text"] for r in part], window
+    parts = [rows.filter(F.pmod(F.xxhash64("item_id"), F.lit(n)) == block).distinct().collect() for block in range(n)]
+    return [([r["item_id"] for r in part], [r["text"] for r in part]) for part in parts]
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, those that touch as one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and out[-1][1] >= start:
+            start, end = out[-1][0], max(end, out.pop()[1])
+        out.append((start, end))
+    return out
+
+
+def _scan(batches: Iterator[pa.RecordBatch], blocks: list[tuple[list[str], list[str]]],
+          window: int) -> Iterator[tuple[pa.RecordBatch, Words, dict[int, tuple[list[tuple[int, int]], set[str]]]]]:
+    """Slices of the batches with their words and, as ``ItemPassages.find`` gives them, the hits of all blocks.
+
+    Only one automaton is in memory at a time: with several blocks, each reads
+    ``HELD_SLICES`` slices before the next one is built.
+    """
+    split = lambda part: split_words(part.column("text"), ALPHANUMERIC, fold_case=True)
+    parts = (part for batch in batches for part in small_slices(batch))
+    if len(blocks) == 1:
+        passages = ItemPassages(*blocks[0], window)
+        for part in parts:
+            words = split(part)
+            yield part, words, passages.find(words)
+        return
+    while held := list(islice(parts, HELD_SLICES)):
+        found: list[dict[int, tuple[list[tuple[int, int]], set[str]]]] = [{} for _ in held]
+        for block in blocks:
+            passages = ItemPassages(*block, window)
+            for part, hits in zip(held, found):
+                for i, (spans, names) in passages.find(split(part)).items():
+                    before = hits.get(i, ([], set()))
+                    hits[i] = _merged(before[0] + spans), before[1] | names
+            del passages
+        for part, hits in zip(held, found):
+            yield part, split(part), hits
 
 
 def covered_words(spans: Column) -> Column:
@@ -172,8 +212,8 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10)
         return of_batches
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    parts = [texts.mapInArrow(scan(*block), f"doc_id {kind}, n_words long, spans array<struct<start int, end int>>, "
-                                            "items array<string>") for block in _blocks(items, window)]
+    parts = [texts.mapInArrow(scan(*block, window), f"doc_id {kind}, n_words long, spans array<struct<start int, end int>>, "
+                                            "items array<string>") for block in _blocks(items)]
     if len(parts) == 1:
         return parts[0]
     every = parts[0]
@@ -191,30 +231,24 @@ def remove_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 1
     passages is dropped.  All columns stay; texts without a passage are
     unchanged, null texts included.
     """
-    def scan(ids: list[str], item_texts: list[str], size: int):
-        def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            passages = ItemPassages(ids, item_texts, size)
-            for batch in batches:
-                at = batch.schema.get_field_index("text")
-                for part in small_slices(batch):
-                    words = split_words(part.column("text"), ALPHANUMERIC, fold_case=True)
-                    found = passages.find(words)
-                    if not found:
-                        yield part
-                        continue
-                    texts, stays = part.column("text").to_pylist(), np.ones(part.num_rows, bool)
-                    for i, (spans, _) in found.items():
-                        first, last = int(words.first[i]), int(words.first[i + 1])
-                        stays[i] = sum(b - a for a, b in spans) <= most_covered * (last - first)
-                        data, base, kept, done = texts[i].encode(), int(words.text_ends[i]), [], 0
-                        for a, b in spans:
-                            kept.append(data[done:int(words.starts[first + a]) - base])
-                            done = int(words.ends[first + b - 1]) - base
-                        texts[i] = b"".join([*kept, data[done:]]).decode()
-                    columns = [pa.array(texts, c.type) if k == at else c for k, c in enumerate(part.columns)]
-                    yield pa.RecordBatch.from_arrays(columns, schema=part.schema).filter(pa.array(stays))
-        return of_batches
-
-    for block in _blocks(items, window):
-        docs = docs.mapInArrow(scan(*block), docs.schema)
-    return docs
+    blocks = _blocks(items)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words, found in _scan(batches, blocks, window):
+            if not found:
+                yield part
+                continue
+            at = part.schema.get_field_index("text")
+            texts, stays = part.column("text").to_pylist(), np.ones(part.num_rows, bool)
+            for i, (spans, _) in found.items():
+                first, last = int(words.first[i]), int(words.first[i + 1])
+                stays[i] = sum(b - a for a, b in spans) <= most_covered * (last - first)
+                data, base, kept, done = texts[i].encode(), int(words.text_ends[i]), [], 0
+                for a, b in spans:
+                    kept.append(data[done:int(words.starts[first + a]) - base])
+                    done = int(words.ends[first + b - 1]) - base
+                texts[i] = b"".join([*kept, data[done:]]).decode()
+            columns = [pa.array(texts, c.type) if k == at else c for k, c in enumerate(part.columns)]
+            yield pa.RecordBatch.from_arrays(columns, schema=part.schema).filter(pa.array(stays))
+
+    return docs.mapInArrow(cut, docs.schema)
