@@ -125,6 +125,18 @@ def test_all_benchmark_items_are_cut_from_the_original_text(spark, monkeypatch):
     assert {i: r["text"].split() for i, r in clean.items()} == {1: words[:10] + words[45:]}
 
 
+def test_benchmark_passages_of_rows_without_an_id_of_their_own(spark, monkeypatch):
+    texts = {f"q{k}": " ".join(f"w{k}x{i}" for i in range(12)) for k in range(6)}
+    items = spark.createDataFrame(list(texts.items()), "item_id string, text string")
+    docs = spark.createDataFrame([(None, texts["q0"]), (None, texts["q1"]), (7, texts["q2"]), (7, texts["q2"]), (8, "none")],
+                                 "doc_id long, text string")
+    monkeypatch.setattr(benchmark_overlap, "BLOCK_WORDS", 10)
+    assert len(benchmark_overlap._blocks(items)) > 1
+    got = [(r["doc_id"], r["n_words"], r["items"]) for r in find_benchmark_passages(docs, items).collect()]
+    assert sorted(got, key=str) == sorted(
+        [(None, 12, ["q0"]), (None, 12, ["q1"]), (7, 12, ["q2"]), (7, 12, ["q2"]), (8, 1, [])], key=str)
+
+
 def test_quality(docs, labels):
     got = _by_id(judge_quality(docs, labels))
     assert got[0]["n_words"] == 0 and got[0]["base_failed"] and not got[0]["kept"]

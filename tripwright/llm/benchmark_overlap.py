@@ -190,38 +190,23 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10)
     lower case.  An item with fewer than ``window`` words counts as one window;
     an item without words never occurs.  ``spans`` holds ``start, end`` word
     positions, ``items`` the ids of the items.  Null and empty texts have no
-    words.  With several blocks of items, rows that share a ``doc_id`` are
-    merged; else each input row gives one row.
+    words.  Each input row gives one row, also without an id or with a repeated one.
     """
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    blocks = _blocks(items)
 
-    def scan(ids: list[str], item_texts: list[str], size: int):
-        def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            passages = ItemPassages(ids, item_texts, size)
-            for batch in batches:
-                for part in small_slices(batch):
-                    words = split_words(part.column("text"), ALPHANUMERIC, fold_case=True)
-                    found = passages.find(words)
-                    hits = [found.get(i, ((), ())) for i in range(part.num_rows)]
-                    yield pa.RecordBatch.from_arrays([
-                        part.column("doc_id"), pa.array(np.diff(words.first), pa.int64()),
-                        pa.array([[{"start": a, "end": b} for a, b in spans] for spans, _ in hits], span),
-                        pa.array([sorted(names) for _, names in hits], pa.list_(pa.string()))],
-                        ["doc_id", "n_words", "spans", "items"])
-        return of_batches
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words, found in _scan(batches, blocks, window):
+            hits = [found.get(i, ((), ())) for i in range(part.num_rows)]
+            yield pa.RecordBatch.from_arrays([
+                part.column("doc_id"), pa.array(np.diff(words.first), pa.int64()),
+                pa.array([[{"start": a, "end": b} for a, b in spans] for spans, _ in hits], span),
+                pa.array([sorted(names) for _, names in hits], pa.list_(pa.string()))],
+                ["doc_id", "n_words", "spans", "items"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    parts = [texts.mapInArrow(scan(*block, window), f"doc_id {kind}, n_words long, spans array<struct<start int, end int>>, "
-                                            "items array<string>") for block in _blocks(items)]
-    if len(parts) == 1:
-        return parts[0]
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.unionByName(part)
-    return every.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-        F.array_sort(F.flatten(F.collect_list("items"))).alias("items"))
+    return texts.mapInArrow(find, f"doc_id {kind}, n_words long, spans array<struct<start int, end int>>, items array<string>")
 
 
 def remove_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10, most_covered: float = 0.5) -> DataFrame:
