@@ -132,6 +132,20 @@ def test_late_event_beyond_watermark_is_dropped(spark):
     assert got == {(1, 30), (4, 1), (3, 1)}
 
 
+def test_late_events_do_not_depend_on_the_files_of_a_segment(spark, sf0001, tmp_path):
+    messages = spark.read.parquet(f"{sf0001}/ride_messages.parquet")
+    counts = []
+    for files in (1, 6):
+        messages.repartition(files).write.parquet(f"{tmp_path}/{files}/ride_messages.parquet")
+        # Small splits, so that every file is read, and written to the topic, by a task of its own.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+        try:
+            counts.append(sorted(map(tuple, J.stream_late_event_drop_query(spark, f"{tmp_path}/{files}", segments=3).collect())))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert counts[0] and counts[0] == counts[1]
+
+
 def test_processing_time_trigger_gives_the_replay_result(spark, sf0001):
     r = J.Replay(spark, sf0001, "test_trigger")
     live = r.table("live", J.PASS_THROUGH)

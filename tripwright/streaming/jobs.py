@@ -417,12 +417,22 @@ def forget_last_commit(spark: SparkSession, checkpoint: str) -> int | None:
 def stream_late_event_drop_query(spark: SparkSession, data_dir: str, lateness: str = "5 seconds",
                                  segments: int = 8) -> DataFrame:
     """Live hourly trip counts per zone over the rides topic with a 5-second
-    watermark: the topic arrives in several micro-batches, and an event
-    arriving after the watermark passed its window is dropped."""
-    r = Replay(spark, data_dir, "late_events", segments=segments, end_marker=True)
-    sink = r.table("hourly_counts", ZONE_COUNTS, ["window_start", "PULocationID"])
-    stream_windows(zone_counts(r.source(max_files=1), lateness, "1 hour", RIDES_TOPIC), sink,
-                   r.checkpoint("late"), REPLAY_TRIGGER)
+    watermark: the topic arrives segment by segment (by publish time), one
+    micro-batch each however many files it has, and an event arriving after
+    the watermark passed its window is dropped."""
+    use_utc(spark)
+    shared_dir(spark)
+    root = new_work_dir(spark, "late_events")
+    topic = f"{root}/topic"
+    sink = KeyedTable(f"{root}/hourly_counts", ZONE_COUNTS, ["window_start", "PULocationID"])
+    parts = topic_segments(read_table(spark, data_dir, "ride_messages"), segments)
+    for k in range(segments + 1):
+        if k < segments:
+            write_topic_log(parts[k], topic)
+        else:
+            write_end_marker(spark, topic)
+        stream_windows(zone_counts(file_source(spark, topic), lateness, "1 hour", RIDES_TOPIC), sink,
+                       f"{root}/checkpoint", REPLAY_TRIGGER)
     return sink.read(spark)
 
 
