@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tripwright.llm import benchmark_overlap
 from tripwright.llm.benchmark_overlap import covered_words, find_benchmark_passages, remove_benchmark_passages
 from tripwright.llm.language_model import score_texts
-from tripwright.llm.near_duplicates import near_duplicate_groups
+from tripwright.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
 from tripwright.llm.quality_rules import judge_quality, keep_good_documents
 from tripwright.llm.repeated_lines import drop_repeated_lines
 from tripwright.llm.repeated_passages import remove_repeated_passages
@@ -101,6 +101,14 @@ def test_near_duplicates(docs, size, percent):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = "one text that several rows of the table hold"
+    rows = [(1, text, "b"), (1, text, "a"), (2, text, "c"), (3, "another text", "d"), (None, text, "e"), (None, text, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = [(r["doc_id"], r["source"]) for r in keep_one_of_each_group(docs).collect()]
+    assert sorted(got, key=str) == [(1, "a"), (3, "d"), (None, "e"), (None, "e")]
+
+
 def test_benchmark_passages(spark, docs):
     words = TEXTS[5].split()
     items = spark.createDataFrame([("q1", " ".join(words[40:60]).upper()), ("q2", "naïve x"), ("q3", None), ("q4", "?")],

@@ -221,7 +221,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its near-duplicate group; rows without an id stay."""
-    groups = near_duplicate_groups(docs, shingle, percent).filter("doc_id != component_id") \
-        .select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(groups, F.col("doc_id").cast("long") == F.col("_copy"), "left_anti")
+    """One row of ``docs`` for each near-duplicate group: that with the smallest id; rows without an id stay.
+
+    Where several rows have that id, the first in the order of their JSON text stays.
+    """
+    folder, key = new_work_dir(docs.sparkSession, "near-duplicates"), F.col("doc_id").cast("long")
+    near_duplicate_groups(docs, shingle, percent).groupBy(F.col("doc_id").alias("_id")) \
+        .agg(F.max(F.col("doc_id") != F.col("component_id")).alias("copy"), F.count("*").alias("rows")) \
+        .filter("copy or rows > 1").write.parquet(f"{folder}/several")
+    several = docs.sparkSession.read.parquet(f"{folder}/several")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    first = docs.join(several.filter("not copy"), key == F.col("_id"), "left_semi") \
+        .groupBy(key).agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*")
+    return docs.join(several, key == F.col("_id"), "left_anti").unionByName(first)
