@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.llm.benchmark_overlap import covered_words, find_benchmark_passages
+from tripwright.llm.exact_duplicates import exact_duplicates
+from tripwright.llm.importance_sampling import importance_sample
 from tripwright.llm.language_model import score_texts
 from tripwright.llm.near_duplicates import near_duplicate_groups
 from tripwright.llm.quality_rules import judge_quality
@@ -21,6 +23,7 @@ from tripwright.llm.secret_scan import BASE_RULES, find_secrets
 from tripwright.llm.source_mixing import label_domains, mix_documents
 from tripwright.llm.token_counts import count_tokens, read_tokenizer
 from tripwright.llm.toxicity import fit_toxicity, fold, score_toxicity
+from tripwright.llm.whitening import whiten
 from tripwright.sources.tables import read_table
 
 TOKEN_LIMIT = 512
@@ -107,3 +110,21 @@ def mixing_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate of every document for a mixture with set shares of languages and little poor text."""
     docs = read_table(spark, data_dir, "documents")
     return mix_documents(docs, label_domains(read_table(spark, data_dir, "labels"), docs), TARGET_SHARES).drop("text")
+
+
+def importance_sample_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the test items."""
+    return importance_sample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"),
+                             percent=10, max_words=1, buckets=10_000, min_words=20, seed=2024) \
+        .select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def whitened_embeddings_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight strongest components of every embedding, uncorrelated and of equal spread."""
+    return whiten(read_table(spark, data_dir, "embeddings"), components=8) \
+        .withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def exact_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that differ in white space at most, and which of them stays."""
+    return exact_duplicates(read_table(spark, data_dir, "documents"))
