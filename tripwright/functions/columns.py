@@ -71,6 +71,15 @@ def safe_cast(c: str | Column, dtype: str | T.DataType, strict: bool = False) ->
     return column.cast(dtype) if strict else column.try_cast(dtype)
 
 
+def strict_cast(c: str | Column, dtype: str | T.DataType) -> Column:
+    """Cast that fails the job on a value that does not fit, whether ANSI mode is on or off."""
+    column = col_of(c)
+    name = dtype if isinstance(dtype, str) else dtype.simpleString()
+    converted = column.try_cast(dtype)
+    return F.when(column.isNotNull() & converted.isNull(), F.raise_error(F.concat(
+        F.lit(f"not a value of type {name}: "), column.cast("string")))).otherwise(converted)
+
+
 def fill_defaults(defaults: Mapping[str, object], nan_too: bool = False) -> dict[str, Column]:
     """Replacement expressions for NULL (and optionally NaN) values."""
     out = {}

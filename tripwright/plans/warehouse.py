@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions import (
-    VENDOR_NAMES, duration_minutes, map_codes, month_of_file, safe_cast, surrogate_key,
+    VENDOR_NAMES, duration_minutes, map_codes, month_of_file, safe_cast, strict_cast, surrogate_key,
 )
 from tripwright.operators.relational import dedup_keep_first, is_small, join_lookup
 from tripwright.schemas import DEC, GREEN_AMOUNTS, YELLOW_AMOUNTS
@@ -74,10 +74,10 @@ def stage_green(raw: DataFrame, target: str = "prod", window=DEV_WINDOW) -> Data
     """Green staging: drop NULL vendors, snake-case names, integer ids
     (rate code safely cast), three-place decimal amounts."""
     staged = raw.filter(F.col("VendorID").isNotNull()).select(
-        F.col("VendorID").cast("int").alias("vendor_id"),
+        strict_cast("VendorID", "int").alias("vendor_id"),
         safe_cast("RatecodeID", "int").alias("rate_code_id"),
-        F.col("PULocationID").cast("int").alias("pickup_location_id"),
-        F.col("DOLocationID").cast("int").alias("dropoff_location_id"),
+        strict_cast("PULocationID", "int").alias("pickup_location_id"),
+        strict_cast("DOLocationID", "int").alias("dropoff_location_id"),
         F.col("lpep_pickup_datetime").alias("pickup_datetime"),
         F.col("lpep_dropoff_datetime").alias("dropoff_datetime"),
         "store_and_fwd_flag", "passenger_count",
@@ -90,10 +90,10 @@ def stage_green(raw: DataFrame, target: str = "prod", window=DEV_WINDOW) -> Data
 def stage_yellow(raw: DataFrame, target: str = "prod", window=DEV_WINDOW) -> DataFrame:
     """Yellow staging: as green, with strict casts and no trip type or e-hail fee."""
     staged = raw.filter(F.col("VendorID").isNotNull()).select(
-        F.col("VendorID").cast("int").alias("vendor_id"),
-        F.col("RatecodeID").cast("int").alias("rate_code_id"),
-        F.col("PULocationID").cast("int").alias("pickup_location_id"),
-        F.col("DOLocationID").cast("int").alias("dropoff_location_id"),
+        strict_cast("VendorID", "int").alias("vendor_id"),
+        strict_cast("RatecodeID", "int").alias("rate_code_id"),
+        strict_cast("PULocationID", "int").alias("pickup_location_id"),
+        strict_cast("DOLocationID", "int").alias("dropoff_location_id"),
         F.col("tpep_pickup_datetime").alias("pickup_datetime"),
         F.col("tpep_dropoff_datetime").alias("dropoff_datetime"),
         "store_and_fwd_flag", "passenger_count",

@@ -8,27 +8,57 @@ where scans split, prune columns and push filters down.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwright.functions import strict_cast
 
-def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+
+# Stands for a missing field while a file is read, so that a quoted empty text stays a text.
+_NO_FIELD = "\u0001"
+
+
+def file_name() -> Column:
+    """Name of the file that a row was read from, without ``.gz``."""
+    return F.regexp_replace("_metadata.file_name", r"\.gz$", "")
+
+
+def scan_csv_text(spark: SparkSession, paths: str | list[str], columns: list[str], pattern: str = "*",
+                  multi_line: bool = False, file_column: str | None = None) -> DataFrame:
+    """CSV with a header, every column as text; an empty field is NULL, a quoted empty one is text.
+
+    Quotes inside a field are doubled.  With ``multi_line`` a field may hold
+    line breaks, and a file is read by one task, as gzip files always are.
+    ``pattern`` chooses files of a folder; ``file_column`` adds the name of each
+    row's file, without ``.gz``.
+    """
+    raw = (spark.read.option("header", True).option("mode", "PERMISSIVE").option("escape", '"')
+           .option("nullValue", _NO_FIELD).option("emptyValue", "").option("multiLine", multi_line)
+           .option("lineSep", "\n").option("pathGlobFilter", pattern)
+           .schema(T.StructType([T.StructField(c, T.StringType()) for c in columns])).csv(paths))
+    return raw.select("*", file_name().alias(file_column)) if file_column else raw
+
+
+def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
     """CSV with a header read with a declared schema.
 
     Fields are read as text permissively (surplus fields are ignored) and
     then cast strictly, so a value that does not fit its type fails the job
     instead of silently becoming NULL.  ``NA``-like texts stay text.
+    ``options`` are those of ``scan_csv_text``.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-           .option("nullValue", "").schema(text_schema).csv(path))
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    text = scan_csv_text(spark, path, schema.names, **options)
+    more = [c for c in text.columns if c not in schema.names]
+    return text.select(*[
+        F.col(f.name) if isinstance(f.dataType, T.StringType)
+        else strict_cast(F.nullif(F.col(f.name), F.lit("")), f.dataType).alias(f.name) for f in schema.fields], *more)
 
 
-def scan_csv_inferred(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
-    """CSV with a header, types inferred (one extra pass) or every column text."""
-    return spark.read.option("header", True).option("inferSchema", infer).csv(path)
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``filename`` of every file of ``folder`` that matches ``pattern``, without ``.gz``; no file is opened."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder) \
+        .select(file_name().alias("filename")).distinct()
 
 
 def scan_parquet(spark: SparkSession, paths: list[str] | str, columns: list[str] | None = None) -> DataFrame:
