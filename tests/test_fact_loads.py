@@ -15,7 +15,14 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_fact_load_matches_sql(spark, sf001, query, sql):
-    assert_same(query(spark, sf001), sql, sf001)
+    assert_same(query(spark, sf001).select(S.TRIP_COLUMNS), sql, sf001)
+
+
+def test_later_files_add_trips(spark, sf0001):
+    first = TripWarehouse(spark, sf0001, files_upto="2019-08").fact().count()
+    assert FL.fact_trips_incremental_query(spark, sf0001).count() > first
+    added = FL.fact_trips_add_columns_query(spark, sf0001)
+    assert added.filter("payment_type_description is null").count() == first < added.count()
 
 
 def _ids(df):
@@ -26,7 +33,7 @@ def test_incremental_rerun_changes_nothing(spark, sf0001):
     from tripwright.operators.merge import create_database
     db = create_database(spark, "test_incr")
     table = f"{db}.fct"
-    FL.write_fact(spark, TripWarehouse(spark, sf0001, files_upto="2019-12").fact(), table)
+    FL.write_fact(spark, TripWarehouse(spark, sf0001, files_upto="2019-08").fact(), table)
     FL.load_incremental(spark, TripWarehouse(spark, sf0001).fact(), table)
     once = _ids(FL.read_fact(spark, table))
     FL.load_incremental(spark, TripWarehouse(spark, sf0001).fact(), table)
@@ -80,3 +87,16 @@ def test_materialize_kinds(spark):
     assert sorted(r.k for r in t.collect()) == [2, 3]
     reload_staging(spark, df.select("k", "v", "t"), f"{db}.inc", ["k", "v", "t"])
     assert [r.k for r in spark.table(f"{db}.inc").collect()] == [1]
+
+
+def test_staging_reload_replaces_every_partition_and_may_read_the_table(spark):
+    from tripwright.operators.merge import create_database, create_table, reload_staging
+    from tripwright.session import new_work_dir
+    db, schema = create_database(spark, "test_reload"), "k int, v string, p string"
+    for name, parts in (("flat", []), ("parted", ["p"])):
+        table = f"{db}.{name}"
+        create_table(spark, table, spark.createDataFrame([], schema).schema, partition_by=parts,
+                     location=new_work_dir(spark, name))
+        reload_staging(spark, spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], schema), table, ["k", "v", "p"])
+        reload_staging(spark, spark.table(table).filter("k = 2"), table, ["k", "p"])
+        assert [tuple(r) for r in spark.table(table).select("k", "v", "p").collect()] == [(2, None, "y")]

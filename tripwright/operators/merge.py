@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwright.operators.relational import MAX_BROADCAST_ROWS, bounded_broadcast
+from tripwright.operators.relational import MAX_BROADCAST_ROWS
 from tripwright.session import new_work_dir, shared_dir
 
 
@@ -163,6 +163,25 @@ def merge_incremental(spark: SparkSession, candidates: DataFrame, table: str, ke
     upsert_partitions(spark, new, table, key)
 
 
+def values_of(df: DataFrame, column: str) -> list:
+    """The distinct values of a partition column, of which there are few."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def in_partitions(column: str, values: Sequence) -> Column:
+    """Whether ``column`` is one of ``values``, among which NULL may be."""
+    return F.col(column).isin([v for v in values if v is not None]) | (F.col(column).isNull() & F.lit(None in values))
+
+
+def empty_partitions(spark: SparkSession, table: str, column: str, values: Sequence[str | None]) -> None:
+    """Overwrite the listed partitions with nothing."""
+    fields = [f for f in spark.table(table).schema.fields if f.name != column]
+    nothing = ", ".join(f"cast(null as {f.dataType.simpleString()}) as `{f.name}`" for f in fields)
+    for value in values:
+        spark.sql(f"INSERT OVERWRITE TABLE {_q(table)} PARTITION (`{column}` = {'NULL' if value is None else repr(value)}) "
+                  f"SELECT {nothing} WHERE false")
+
+
 def upsert_partitions(spark: SparkSession, new: DataFrame, table: str, key: str) -> None:
     """Rewrite the partitions touched by ``new``: stored rows whose key is not in
     ``new``, plus ``new``."""
@@ -176,11 +195,9 @@ def upsert_partitions(spark: SparkSession, new: DataFrame, table: str, key: str)
         merged = stored.join(new.select(key), key, "left_anti").unionByName(new)
         insert_into(spark, merged.checkpoint(eager=True), table, overwrite=True)
         return
-    touched = bounded_broadcast(new.select(*parts).distinct())
-    touched = touched.toDF(*[f"_touched_{i}" for i in range(len(parts))])
     stored = spark.table(table)
-    same = [stored[c].eqNullSafe(F.col(f"_touched_{i}")) for i, c in enumerate(parts)]
-    stored = stored.join(touched, same, "left_semi")
+    for part in parts:  # plain filters, so that the scan leaves out all other partitions
+        stored = stored.filter(in_partitions(part, values_of(new, part)))
     kept = stored.join(new.select(key), key, "left_anti")
     merged = kept.unionByName(new).checkpoint(eager=True)
     insert_into(spark, merged, table, overwrite=True)
@@ -220,14 +237,7 @@ def replace_time_interval(spark: SparkSession, fresh: DataFrame, table: str, ts:
     merged = kept.unionByName(incoming).checkpoint(eager=True)
     filled = {str(r[0]) for r in merged.select(pcol).distinct().collect()}
     insert_into(spark, merged, table, overwrite=True)
-    data_schema = T.StructType([f for f in spark.table(table).schema.fields if f.name != pcol])
-    empty_view = f"_empty_{uuid.uuid4().hex[:10]}"
-    spark.createDataFrame([], data_schema).createOrReplaceTempView(empty_view)
-    for value in values:
-        if value not in filled:
-            spark.sql(f"INSERT OVERWRITE TABLE {_q(table)} PARTITION (`{pcol}` = '{value}') "
-                      f"SELECT * FROM {empty_view}")
-    spark.catalog.dropTempView(empty_view)
+    empty_partitions(spark, table, pcol, [v for v in values if v not in filled])
 
 
 def days_between(start, end) -> list[dt.date]:
@@ -242,10 +252,17 @@ def days_between(start, end) -> list[dt.date]:
 
 
 def reload_staging(spark: SparkSession, df: DataFrame, table: str, columns: Sequence[str]) -> None:
-    """Empty a staging table and load ``df`` into the listed columns (the
-    others stay NULL), replacing whatever the table held."""
-    spark.sql(f"TRUNCATE TABLE {_q(table)}")
-    insert_into(spark, df.select(*columns), table)
+    """Load ``df`` into the listed columns of a staging table (the others stay
+    NULL), replacing whatever the table held.  The rows are computed before
+    anything is replaced, so ``df`` may read the table itself."""
+    shared_dir(spark)
+    rows = df.select(*columns).checkpoint()
+    if parts := _partition_cols(spark, table):
+        # Overwriting with dynamic partitions keeps those without new rows; static mode replaces all.
+        with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+            _aligned(spark, rows, table).hint("rebalance", *parts).write.insertInto(table, overwrite=True)
+    else:
+        insert_into(spark, rows, table, overwrite=True)
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:

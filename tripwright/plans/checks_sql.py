@@ -25,12 +25,12 @@ select 'yellow', source_file, payment_type from yellow_trips
 where payment_type is not null and payment_type not in (select payment_type from codes)
 """
 
-ORPHAN_ZONE_TRIPS_SQL = with_models("stg_green", "stg_yellow", "unioned", "clean", "fact") + """,
+ORPHAN_ZONE_TRIPS_SQL = with_models("stg_green", "stg_yellow", "unioned", "clean") + """,
 ids as (select locationid from zones where locationid is not null)
-select trip_id, 'pickup' as trip_end, pickup_location_id as location_id from fact
+select trip_id, 'pickup' as trip_end, pickup_location_id as location_id from clean
 where pickup_location_id is not null and pickup_location_id not in (select locationid from ids)
 union all
-select trip_id, 'dropoff', dropoff_location_id from fact
+select trip_id, 'dropoff', dropoff_location_id from clean
 where dropoff_location_id is not null and dropoff_location_id not in (select locationid from ids)
 """
 
@@ -84,12 +84,12 @@ _TESTS = [
     _nn("dim_zones", "dim_zones", "location_id"),
     _uq("dim_vendors", "dim_vendors", "vendor_id"),
     _nn("dim_vendors", "dim_vendors", "vendor_id"),
-    _uq("fact_trips", "fact", "trip_id"),
-    *[_nn("fact_trips", "fact", c) for c in
+    _uq("fact_trips", "clean", "trip_id"),
+    *[_nn("fact_trips", "clean", c) for c in
       ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount")],
-    _av("fact_trips", "fact", "service_type"),
-    _rel("fact_trips", "fact", "pickup_location_id"),
-    _rel("fact_trips", "fact", "dropoff_location_id"),
+    _av("fact_trips", "clean", "service_type"),
+    _rel("fact_trips", "clean", "pickup_location_id"),
+    _rel("fact_trips", "clean", "dropoff_location_id"),
     ("select 'monthly_zone_revenue', 'unique_combination', 'pickup_zone,revenue_month,service_type', "
      "count(*) from (select 1 from mart group by pickup_zone, revenue_month, service_type "
      "having count(*) > 1)"),
@@ -102,8 +102,8 @@ _TESTS = [
 ]
 
 WAREHOUSE_DATA_TESTS_SQL = (
-    with_models("stg_green", "stg_yellow", "unioned", "clean", "fact", "mart")
+    with_models("stg_green", "stg_yellow", "unioned", "clean", "mart")
     + """, dim_zones as (select locationid as location_id from zones),
-dim_vendors as (select distinct vendor_id from fact)
+dim_vendors as (select distinct vendor_id from clean)
 select model, test, column_name, cast(failures as bigint) as failures from (
 """ + "\nunion all\n".join(_TESTS) + "\n)")

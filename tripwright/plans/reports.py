@@ -158,11 +158,14 @@ def vendors_in_dropoff_range_query(spark, data_dir, start="2019-03-01", end="201
 
 
 def top_zone_of_year_query(spark, data_dir, service_type="Green", year=2020):
-    return top_zone_of_year(TripWarehouse(spark, data_dir).mart(), service_type, year)
+    mart = TripWarehouse(spark, data_dir).mart(dt.date(year, 1, 1), dt.date(year + 1, 1, 1))
+    return top_zone_of_year(mart, service_type, year)
 
 
 def trips_in_month_query(spark, data_dir, service_type="Green", month="2019-10-01"):
-    return trips_in_month(TripWarehouse(spark, data_dir).mart(), service_type, month)
+    start = dt.date.fromisoformat(month)
+    end = (start + dt.timedelta(days=31)).replace(day=1)
+    return trips_in_month(TripWarehouse(spark, data_dir).mart(start, end), service_type, month)
 
 
 def trips_on_day_query(spark, data_dir, day="2019-10-15"):

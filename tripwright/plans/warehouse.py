@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tripwright.functions import (
     VENDOR_NAMES, duration_minutes, map_codes, month_of_file, safe_cast, strict_cast, surrogate_key,
 )
-from tripwright.operators.relational import dedup_keep_first, is_small, join_lookup
+from tripwright.operators.relational import dedup_keep_first, filter_time_range, is_small, join_lookup
 from tripwright.schemas import DEC, GREEN_AMOUNTS, YELLOW_AMOUNTS
 from tripwright.sources.tables import read_table
 from tripwright.session import use_utc
@@ -70,9 +70,9 @@ def _amounts(names: list[str]) -> list:
     return [F.col(c).cast(DEC).alias(c) for c in names]
 
 
-def stage_green(raw: DataFrame, target: str = "prod", window=DEV_WINDOW) -> DataFrame:
+def stage_green(raw: DataFrame, target: str = "prod", window=DEV_WINDOW, keep: tuple[str, ...] = ()) -> DataFrame:
     """Green staging: drop NULL vendors, snake-case names, integer ids
-    (rate code safely cast), three-place decimal amounts."""
+    (rate code safely cast), three-place decimal amounts, and the raw columns ``keep``."""
     staged = raw.filter(F.col("VendorID").isNotNull()).select(
         strict_cast("VendorID", "int").alias("vendor_id"),
         safe_cast("RatecodeID", "int").alias("rate_code_id"),
@@ -82,12 +82,12 @@ def stage_green(raw: DataFrame, target: str = "prod", window=DEV_WINDOW) -> Data
         F.col("lpep_dropoff_datetime").alias("dropoff_datetime"),
         "store_and_fwd_flag", "passenger_count",
         F.col("trip_distance").cast(DEC).alias("trip_distance"),
-        "trip_type", *_amounts(GREEN_AMOUNTS), "payment_type",
+        "trip_type", *_amounts(GREEN_AMOUNTS), "payment_type", *keep,
     )
     return dev_sample(staged, target, *window)
 
 
-def stage_yellow(raw: DataFrame, target: str = "prod", window=DEV_WINDOW) -> DataFrame:
+def stage_yellow(raw: DataFrame, target: str = "prod", window=DEV_WINDOW, keep: tuple[str, ...] = ()) -> DataFrame:
     """Yellow staging: as green, with strict casts and no trip type or e-hail fee."""
     staged = raw.filter(F.col("VendorID").isNotNull()).select(
         strict_cast("VendorID", "int").alias("vendor_id"),
@@ -98,7 +98,7 @@ def stage_yellow(raw: DataFrame, target: str = "prod", window=DEV_WINDOW) -> Dat
         F.col("tpep_dropoff_datetime").alias("dropoff_datetime"),
         "store_and_fwd_flag", "passenger_count",
         F.col("trip_distance").cast(DEC).alias("trip_distance"),
-        *_amounts(YELLOW_AMOUNTS), "payment_type",
+        *_amounts(YELLOW_AMOUNTS), "payment_type", *keep,
     )
     return dev_sample(staged, target, *window)
 
@@ -129,9 +129,14 @@ def trips_unioned(green: DataFrame, yellow: DataFrame) -> DataFrame:
     return g.unionByName(y)
 
 
+def distinct_trips(unioned: DataFrame) -> DataFrame:
+    """The trips of the fact, one per natural key, with their staged columns only."""
+    return dedup_keep_first(unioned, TRIP_KEY, DEDUP_ORDER)
+
+
 def trips_clean(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
     """One trip per natural key with a surrogate ``trip_id`` and payment text."""
-    kept = dedup_keep_first(unioned, TRIP_KEY, DEDUP_ORDER)
+    kept = distinct_trips(unioned)
     kept = kept.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
     with_desc = join_lookup(kept, payment_types, "payment_type", "payment_type",
                             {"payment_type_description": "description"})
@@ -187,7 +192,7 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
                         F.trunc(F.to_date("pickup_datetime"), "month").alias("revenue_month"),
                         "service_type")
            .agg(*sums,
-                F.count("trip_id").alias("total_monthly_trips"),
+                F.count(F.lit(1)).alias("total_monthly_trips"),
                 F.avg("passenger_count").alias("avg_monthly_passenger_count"),
                 F.try_divide(F.sum("trip_distance").cast("double"),
                              F.count("trip_distance")).alias("avg_monthly_trip_distance")))
@@ -257,8 +262,18 @@ class TripWarehouse:
     def fact(self) -> DataFrame:
         return fact_trips(self.clean(), self.zones())
 
-    def mart(self) -> DataFrame:
-        return monthly_zone_revenue(self.fact())
+    def mart(self, start=None, end=None) -> DataFrame:
+        """The revenue mart, of pickups in ``[start, end)`` only when both are given.
+
+        The range is checked while the raw trips are read, so the rest of them is never sorted.
+        """
+        trips = self.unioned()
+        if start and end:
+            trips = filter_time_range(trips, "pickup_datetime", start, end)
+        # The mart needs no other lookup than the pickup zone.
+        return monthly_zone_revenue(join_lookup(
+            distinct_trips(trips), self.zones().select("locationid", "zone"), "pickup_location_id", "locationid",
+            {"pickup_zone": "zone"}))
 
 
 def monthly_zone_revenue_query(spark: SparkSession, data_dir: str) -> DataFrame:

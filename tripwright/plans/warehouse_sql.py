@@ -91,21 +91,6 @@ _CLEAN = """
     from keyed left join methods using (code)
 """
 
-_FACT = """
-    with starts as (
-        select locationid as pickup_location_id, borough as pickup_borough, zone as pickup_zone from zones
-    ), ends as (
-        select locationid as dropoff_location_id, borough as dropoff_borough, zone as dropoff_zone from zones
-    )
-    select trip_id, vendor_id, service_type, rate_code_id, pickup_location_id, pickup_borough, pickup_zone,
-           dropoff_location_id, dropoff_borough, dropoff_zone, pickup_datetime, dropoff_datetime,
-           store_and_fwd_flag, passenger_count, trip_distance, trip_type,
-           cast(floor(epoch(dropoff_datetime) / 60) - floor(epoch(pickup_datetime) / 60) as bigint) as trip_duration_minutes,
-           fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee, improvement_surcharge, total_amount,
-           payment_type, payment_type_description
-    from clean left join starts using (pickup_location_id) left join ends using (dropoff_location_id)
-"""
-
 _MART = """
     select
         coalesce(pickup_zone, 'Unknown Zone') as pickup_zone, revenue_month, service_type,
@@ -128,7 +113,8 @@ _MART = """
                avg(passenger_count) as avg_monthly_passenger_count,
                cast(sum(trip_distance) as double) / nullif(count(trip_distance), 0)
                    as avg_monthly_trip_distance
-        from fact
+        from clean left join (select locationid as pickup_location_id, zone as pickup_zone from zones)
+            using (pickup_location_id)
         group by 1, 2, 3
     )
 """
@@ -136,7 +122,7 @@ _MART = """
 
 def with_models(*names: str) -> str:
     parts = {"stg_green": _STG_GREEN, "stg_yellow": _STG_YELLOW, "unioned": _UNIONED,
-             "clean": _CLEAN, "fact": _FACT, "mart": _MART}
+             "clean": _CLEAN, "mart": _MART}
     return "with " + ",\n".join(f"{n} as ({parts[n]})" for n in names) + "\n"
 
 
@@ -153,16 +139,15 @@ STAGING_DEV_SAMPLE_SQL = (with_models("stg_green") + "select * from stg_green wh
                           "timestamp '2019-01-01' and pickup_datetime < timestamp '2019-02-01'")
 TRIPS_UNIONED_SQL = with_models("stg_green", "stg_yellow", "unioned") + "select * from unioned"
 TRIPS_CLEAN_SQL = with_models("stg_green", "stg_yellow", "unioned", "clean") + "select * from clean"
-FACT_TRIPS_SQL = with_models("stg_green", "stg_yellow", "unioned", "clean", "fact") + "select * from fact"
-MONTHLY_ZONE_REVENUE_SQL = (with_models("stg_green", "stg_yellow", "unioned", "clean", "fact", "mart")
+MONTHLY_ZONE_REVENUE_SQL = (with_models("stg_green", "stg_yellow", "unioned", "clean", "mart")
                             + "select * from mart")
 DIM_ZONES_SQL = "select locationid as location_id, borough, zone, service_zone from zones"
 DIM_PAYMENT_SQL = "select payment_type, description as payment_type_detail from payment_types"
-DIM_VENDORS_SQL = (with_models("stg_green", "stg_yellow", "unioned", "clean", "fact")
+DIM_VENDORS_SQL = (with_models("stg_green", "stg_yellow", "unioned", "clean")
                    + """select distinct vendor_id,
        case vendor_id when 1 then 'Creative Mobile Technologies' when 2 then 'VeriFone Inc.'
                       when 4 then 'Unknown/Other' end as vendor_name
-from fact""")
+from clean""")
 FACT_TRIPS_BASIC_SQL = with_models("stg_green", "stg_yellow") + """,
 shared as (
     select vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime,
@@ -191,15 +176,15 @@ qualify row_number() over (
 
 
 def models_as(prefix: str, files_upto: str | None = None,
-              names: tuple[str, ...] = ("stg_green", "stg_yellow", "unioned", "clean", "fact")) -> str:
+              names: tuple[str, ...] = ("stg_green", "stg_yellow", "unioned", "clean")) -> str:
     """CTE definitions of the models renamed ``{prefix}{model}``, optionally
     built only from raw files up to ``files_upto`` (``yyyy-MM``)."""
     import re
     parts = {"stg_green": _STG_GREEN, "stg_yellow": _STG_YELLOW, "unioned": _UNIONED,
-             "clean": _CLEAN, "fact": _FACT, "mart": _MART}
+             "clean": _CLEAN, "mart": _MART}
     out = []
     for n in names:
-        body = re.sub(r"\b(stg_green|stg_yellow|unioned|clean|fact)\b", prefix + r"\1", parts[n])
+        body = re.sub(r"\b(stg_green|stg_yellow|unioned|clean)\b", prefix + r"\1", parts[n])
         if files_upto:
             for raw in ("green_trips", "yellow_trips"):
                 body = body.replace(
