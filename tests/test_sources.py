@@ -2,7 +2,8 @@ import json
 
 import pytest
 
-from tripwright.plans.feeds import feed_records
+from tripwright.operators.merge import create_database
+from tripwright.plans.feeds import crawl_trip_feed, feed_records
 from tripwright.session import local_path, new_work_dir
 from tripwright.sources.files import scan_csv_typed, scan_json, write_parquet
 from tripwright.sources.paged import fetch_crawl
@@ -60,7 +61,6 @@ def test_json_selector_and_parquet_files(spark):
 
 def test_external_csv_table_over_files_in_place(spark):
     from pyspark.sql import types as T
-    from tripwright.operators.merge import create_database
     from tripwright.sources.files import external_table
     folder = local_path(new_work_dir(spark, "test_ext"))
     for month, rows in (("01", "1,a\n2,b\n"), ("02", "3,c,surplus\n")):
@@ -106,3 +106,32 @@ def test_failed_fetches_are_retried_and_logged(spark):
     statuses = sorted((r.page, r.http_status) for r in pages.collect())
     assert (1, 500) in statuses and (1, 200) in statuses
     assert len(feed_records(pages).collect()) == 10
+
+
+def _troubled_feed(crawl_id, page):
+    """Made-up feed: crawl 1 answers 404 after its end, 2 has a page that never succeeds,
+    3 is long, 4 is empty, 5 answers with an object, 6 fails only after its end."""
+    last = {1: 3, 2: 9, 3: 45, 4: 0, 5: 9, 6: 4}[crawl_id]
+    if page > last + 1 and crawl_id in (1, 6):
+        return (404 if crawl_id == 1 else 500), "gone"
+    if (crawl_id, page) == (2, 4):
+        return 500, "[]"
+    if (crawl_id, page) == (5, 2):
+        return 200, '{"error": "busy"}'
+    return 200, json.dumps([{"vendor_name": f"{crawl_id}-{page}-{i}"} for i in range(2)] if page <= last else [])
+
+
+def test_only_complete_crawls_are_stored(spark):
+    table = f"{create_database(spark, 'test_crawl')}.rides"
+    report = crawl_trip_feed(spark, _troubled_feed, [1, 2, 3, 4, 5, 6, 6], table, wave=8)
+    assert {r.crawl_id: tuple(r)[1:] for r in report.collect()} == {
+        1: (True, 3, 6), 2: (False, 0, 0), 3: (True, 45, 90), 4: (True, 0, 0), 5: (False, 0, 0), 6: (True, 4, 8)}
+    stored = spark.table(table).groupBy("crawl_id").count().collect()
+    assert dict(map(tuple, stored)) == {1: 6, 3: 90, 6: 8}
+
+
+def test_one_crawl_may_fail_after_its_end_but_not_before(spark):
+    log = new_work_dir(spark, "test_404") + "/log"
+    assert len(feed_records(fetch_crawl(spark, _troubled_feed, 1, log).filter("http_status = 200")).collect()) == 6
+    with pytest.raises(RuntimeError, match="page 4 of crawl 2"):
+        fetch_crawl(spark, _troubled_feed, 2, log)

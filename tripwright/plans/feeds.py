@@ -17,6 +17,7 @@ from tripwright.operators.merge import create_database
 from tripwright.operators.nested import normalize_nested
 from tripwright.operators.relational import bounded_broadcast, order_cols, share_of_total, top_k
 from tripwright.session import new_work_dir, use_utc
+from tripwright.sources.paged import Fetch, crawl_ends, fetch_crawls, is_complete
 from tripwright.sources.tables import read_table
 
 TRIP_RECORD = T.StructType([
@@ -94,6 +95,25 @@ def load_taxi_api_feed_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_dataset(records, f"{db}.rides")
 
 
+def crawl_trip_feed(spark: SparkSession, fetch: Fetch, crawl_ids: list[int], table: str, **options) -> DataFrame:
+    """Request every crawl from a live feed and append the records of the complete ones to ``table``.
+
+    Records are stored in one write after all requests, and only those of
+    crawls without a gap, so a broken crawl stores nothing and doesn't stop the
+    others.  Returns ``crawl_id, complete, pages, records``.  ``options`` are
+    those of ``fetch_crawls``.
+    """
+    log = fetch_crawls(spark, fetch, crawl_ids, new_work_dir(spark, "crawl") + "/pages", **options)
+    ends = crawl_ends(log).withColumn("complete", is_complete()).checkpoint()
+    wanted = log.join(bounded_broadcast(ends.filter("complete")), "crawl_id").filter(F.col("page") <= F.col("end_page"))
+    records = feed_records(wanted.select(log.columns)).checkpoint()
+    write_dataset(records, table)
+    stored = records.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("records"))
+    return ends.join(stored, "crawl_id", "left").select(
+        "crawl_id", "complete", F.when(F.col("complete"), F.col("end_page") - 1).otherwise(0).cast("long").alias("pages"),
+        F.coalesce("records", F.lit(0)).cast("long").alias("records"))
+
+
 def payment_share(records: DataFrame) -> DataFrame:
     """Trips and share per non-empty payment method, most used first."""
     kept = records.filter(F.col("payment_type").isNotNull() & (F.col("payment_type") != ""))
