@@ -11,7 +11,11 @@ compared:
    similar: at most one comparison per member, which already joins up nearly
    all copies;
 3. only groups that still lie in different components and can reach the
-   asked similarity by their prefixes are expanded into pairs of members.
+   asked similarity by their prefixes are expanded into pairs of members;
+4. where very many groups share a shingle, their members are compared with one
+   of them, the pivot, instead of with each other.  Two similar members that
+   aren't both similar to the pivot differ from it in a common shingle, so they
+   meet there: copies of one text meet in the changes that they share.
 
 No link between components is lost, and a set of thousands of near copies costs
 comparisons in proportion to its size, not to its square.
@@ -19,10 +23,11 @@ comparisons in proportion to its size, not to its square.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +40,8 @@ from tripwright.session import new_work_dir
 COUNTERS, PART = 1 << 20, 1 << 15
 # Bytes of text handled at once: what a worker holds beside its batch is about 40 times as much.
 SLICE_BYTES = 500_000
+# Groups that may share a shingle and still be paired with each other, and how often a larger crowd gets a new pivot.
+CROWD, PIVOTS = 32, 4
 
 
 def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,18 +95,24 @@ def _prefix_size(n: np.ndarray, percent: int) -> np.ndarray:
     return n - -(-n * percent // 100) + 1
 
 
-def _features(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per text: number of shingles, a hash of the set, the prefix, and the group of equal prefix and size."""
-    # Only the order of magnitude counts; equal magnitudes are ordered by hash.
-    levels = texts.sparkSession.sparkContext.broadcast(
-        np.log2(_frequencies(texts, size) + 1).astype(np.uint64) << np.uint64(56))
+def _levels(texts: DataFrame, size: int) -> Broadcast:
+    """The order of magnitude of each counter in the top bits; shingles of equal magnitude are ordered by hash."""
+    return texts.sparkSession.sparkContext.broadcast(np.log2(_frequencies(texts, size) + 1).astype(np.uint64) << np.uint64(56))
+
+
+def _ranked(hashes: np.ndarray, levels: Broadcast) -> np.ndarray:
+    """Shingles as numbers that sort from rare to frequent."""
+    return levels.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)] | (hashes >> np.uint64(8))
+
 
+def _features(texts: DataFrame, levels: Broadcast, size: int, percent: int) -> DataFrame:
+    """Per text: number of shingles, a hash of the set, the prefix, and the group of equal prefix and size."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_slices(batch, size=SLICE_BYTES):
                 hashes, first = _sets(split_words(part.column("text"), fold_case=True), size)
                 n = np.diff(first)
-                ranked = levels.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)] | (hashes >> np.uint64(8))
+                ranked = _ranked(hashes, levels)
                 whole = run_hashes(hashes, first[:-1], first[1:])
                 prefixes = [np.sort(ranked[a:b])[:k].view(np.int64) if b > a else np.zeros(0, np.int64)
                             for a, b, k in zip(first[:-1], first[1:], _prefix_size(n, percent))]
@@ -114,28 +127,68 @@ def _features(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return texts.mapInArrow(describe, "doc_id long, n long, whole long, grp long, prefix array<long>")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (``a, b``) whose texts are similar enough, counted on the whole sets."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in small_slices(batch, size=SLICE_BYTES):
-                n = part.num_rows
-                both = pa.concat_arrays([part.column("text"), part.column("text_b")])
-                hashes, first = _sets(split_words(both, fold_case=True), size)
-                keep = np.zeros(n, bool)
-                for i in range(n):
-                    x, y = hashes[first[i]:first[i + 1]], hashes[first[n + i]:first[n + i + 1]]
-                    if len(x) and len(y):
-                        at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                        common = int((y[at] == x).sum())
-                        keep[i] = 100 * common >= percent * (len(x) + len(y) - common)
-                yield part.select(["a", "b"]).filter(pa.array(keep))
-
-    # Only the texts that take part are shuffled.
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` (``a, b``) with the texts of both; only texts that take part are shuffled."""
     wanted = bounded_broadcast(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
     texts = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     one, two = (texts.select(F.col("doc_id").alias(i), F.col("text").alias(t)) for i, t in (("a", "text"), ("b", "text_b")))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "text", "text_b").mapInArrow(compare, "a long, b long")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "text", "text_b")
+
+
+def _both_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[tuple[np.ndarray, np.ndarray]]]]:
+    """Slices of pairs, and the shingle sets of each pair's two texts."""
+    for batch in batches:
+        for part in small_slices(batch, size=SLICE_BYTES):
+            n = part.num_rows
+            hashes, first = _sets(split_words(pa.concat_arrays([part.column("text"), part.column("text_b")]), fold_case=True), size)
+            sets = np.split(hashes, first[1:-1])
+            yield part, [(sets[i], sets[n + i]) for i in range(n)]
+
+
+def _are_similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    if not len(x) or not len(y):
+        return False
+    common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+    return 100 * common >= percent * (len(x) + len(y) - common)
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The rows of ``pairs`` (``a, b``) whose texts are similar enough, counted on the whole sets."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, sets in _both_sets(batches, size):
+            yield part.select(["a", "b"]).filter(pa.array([_are_similar(x, y, percent) for x, y in sets], pa.bool_()))
+
+    return _with_texts(pairs, texts).mapInArrow(compare, "a long, b long")
+
+
+def _differences(pairs: DataFrame, texts: DataFrame, levels: Broadcast, size: int, percent: int) -> DataFrame:
+    """How each member ``a`` differs from its pivot ``b``: ``a, b, near, changes, first, rest``.
+
+    ``near`` says whether they are similar; ``changes`` counts the shingles that
+    only one of them has.  Of these, two similar members of which one isn't near
+    the pivot share so many that they meet in ``first``, the rarest ones, or, if
+    just one is near, in ``first`` of that one and in any of the other.
+    """
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, sets in _both_sets(batches, size):
+            near, changes, first, rest = [], [], [], []
+            for x, y in sets:
+                changed = np.sort(_ranked(np.setxor1d(x, y, assume_unique=True), levels)).view(np.int64)
+                n = len(changed)
+                # A partner that isn't near the pivot has more than its share of changes, so this many are common.
+                common = max(1, ((100 + percent) * n + (100 - percent) * (len(y) - len(x))) // (2 * (100 + percent)) + 1)
+                cut = max(0, n - common + 1)
+                near.append(_are_similar(x, y, percent))
+                changes.append(n)
+                first.append(changed[:cut])
+                rest.append(changed[cut:] if not near[-1] else changed[:0])
+            lists = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [part.column("a"), part.column("b"), pa.array(near, pa.bool_()), pa.array(changes, pa.int64()),
+                 pa.array(first, lists), pa.array(rest, lists)], ["a", "b", "near", "changes", "first", "rest"])
+
+    return _with_texts(pairs, texts).mapInArrow(
+        describe, "a long, b long, near boolean, changes long, first array<long>, rest array<long>")
 
 
 def _sizes_fit(a: str, b: str, percent: int) -> Column:
@@ -151,6 +204,41 @@ def _unseen(percent: int) -> Column:
     return F.ceil(F.greatest("n1", "n2") * percent / 100) - 1
 
 
+def _crowd_pairs(crowd: DataFrame, texts: DataFrame, levels: Broadcast, size: int, percent: int,
+                 stored: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Pairs that remain to be compared in crowds, and links found on the way, both as ``a, b``.
+
+    ``crowd`` has ``key, member, n, part, away, role``: members that share a key
+    may be similar.  Roles tell which of them need to meet: 0 meets 0 and 2, and
+    1 meets 2.  The member that is least ``away`` becomes the pivot of its key.
+    """
+    pairs = links = None
+
+    def both(so_far: DataFrame | None, more: DataFrame) -> DataFrame:
+        return more if so_far is None else so_far.union(more)
+
+    for number in range(PIVOTS + 1):
+        keys = crowd.groupBy("key").agg(F.count("*").alias("size"), F.min("part").alias("low"), F.max("part").alias("high"),
+                                        F.min_by("member", F.struct("away", "member")).alias("pivot")).filter("low != high")
+        crowd = stored(crowd.join(keys.select("key", "size", "pivot"), "key"), f"crowd-{number}")
+        small = crowd if number == PIVOTS else crowd.filter(F.col("size") <= CROWD)
+        left, right = (small.select("key", *[F.col(c).alias(c + s) for c in ("member", "n", "part", "role")]) for s in "12")
+        meet = (F.col("role1") == 0) & (F.col("role2") != 1) & ((F.col("role2") == 2) | (F.col("member1") < F.col("member2"))) \
+            | (F.col("role1") == 1) & (F.col("role2") == 2)
+        pairs = both(pairs, left.join(right, "key").filter(meet & (F.col("part1") != F.col("part2")) & _sizes_fit("n1", "n2", percent))
+                     .select(F.least("member1", "member2").alias("a"), F.greatest("member1", "member2").alias("b")))
+        large = crowd.filter(F.col("size") > CROWD)
+        if number == PIVOTS or large.isEmpty():
+            return pairs.distinct(), links
+        spokes = large.filter("member != pivot").select(F.col("member").alias("a"), F.col("pivot").alias("b")).distinct()
+        found = stored(_differences(spokes, texts, levels, size, percent), f"differences-{number}")
+        links = both(links, found.filter("near").select("a", "b"))
+        roles = found.select("a", "b", "changes", F.when(F.col("near"), 2).otherwise(0).alias("role"), F.explode("first").alias("change")) \
+            .union(found.select("a", "b", "changes", F.lit(1), F.explode("rest")))
+        crowd = roles.join(large.select(F.col("member").alias("a"), "n", "part").distinct(), "a").select(
+            F.xxhash64("b", "change").alias("key"), F.col("a").alias("member"), "n", "part", F.col("changes").alias("away"), "role")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row with an id.
 
@@ -172,7 +260,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).filter("doc_id is not null")
-    features = stored(_features(texts, shingle, percent), "features")
+    levels = _levels(texts, shingle)
+    features = stored(_features(texts, levels, shingle, percent), "features")
     filled = features.filter("n > 0")
     members = stored(filled.groupBy("grp", "n", "whole").agg(F.min("doc_id").alias("member")), "members")
     leaders = filled.groupBy("grp", "n").agg(F.min("doc_id").alias("leader"), F.any_value("prefix").alias("prefix"),
@@ -199,18 +288,28 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     placed = stored(members.join(found, F.col("member") == F.col("node"), "left")
                     .select("grp", "n", "member", F.coalesce("component", "member").alias("part")), "placed")
     sides = met.select("token", "pos", "grp").join(placed.select("grp", "n", "part").distinct(), "grp")
-    mixed = sides.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high")
-    open_ = sides.join(mixed.select("token"), "token")
-    left, right = (open_.select("token", *[F.col(c).alias(c + s) for c in ("pos", "grp", "n", "part")]) for s in "12")
-    reach = F.col("met") + F.least(F.col("n1") - 1 - F.col("last1"), F.col("n2") - 1 - F.col("last2"), _unseen(percent))
+    mixed = sides.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("size")) \
+        .filter("low != high")
+    open_ = stored(sides.join(mixed.select("token", "size"), "token"), "open-shingles")
+    crowded = F.col("size") > CROWD
+    # Shingles of crowds aren't counted for the pairs found here, so all of them may be shared as well.
+    hidden = open_.filter(crowded).groupBy("grp", "part").count()
+    few = open_.filter(~crowded).join(hidden, ["grp", "part"], "left").na.fill(0, ["count"])
+    left, right = (few.select("token", *[F.col(c).alias(c + s) for c in ("pos", "grp", "n", "part", "count")]) for s in "12")
+    reach = F.col("met") + F.least("count1", "count2") \
+        + F.least(F.col("n1") - 1 - F.col("last1"), F.col("n2") - 1 - F.col("last2"), _unseen(percent))
     groups = left.join(right, "token").filter("part1 < part2").filter(_sizes_fit("n1", "n2", percent)) \
-        .groupBy("grp1", "part1", "n1", "grp2", "part2", "n2") \
+        .groupBy("grp1", "part1", "n1", "count1", "grp2", "part2", "n2", "count2") \
         .agg(F.count("*").alias("met"), F.max("pos1").alias("last1"), F.max("pos2").alias("last2")) \
         .filter((100 + percent) * reach >= percent * (F.col("n1") + F.col("n2")))
     one, two = (placed.select(F.col("grp").alias("grp" + s), F.col("part").alias("part" + s), F.col("member").alias(m))
                 for s, m in (("1", "a"), ("2", "b")))
-    rest = stored(groups.join(one, ["grp1", "part1"]).join(two, ["grp2", "part2"]).select("a", "b"), "rest-pairs")
-    late = stored(_similar(rest, texts, shingle, percent), "rest-links")
+    rest = groups.join(one, ["grp1", "part1"]).join(two, ["grp2", "part2"]).select("a", "b")
+    crowd = open_.filter(crowded).join(placed.select("grp", "part", "member"), ["grp", "part"]).select(
+        F.col("token").alias("key"), "member", "n", "part", F.col("pos").cast("long").alias("away"), F.lit(0).alias("role"))
+    in_crowds, near_pivot = _crowd_pairs(crowd, texts, levels, shingle, percent, stored)
+    late = _similar(stored(rest.union(in_crowds), "rest-pairs"), texts, shingle, percent)
+    late = stored(late if near_pivot is None else late.union(near_pivot), "rest-links")
     if not late.isEmpty():
         found = connected_components(links.union(late))
 
