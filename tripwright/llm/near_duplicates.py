@@ -23,7 +23,8 @@ comparisons in proportion to its size, not to its square.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,8 @@ from tripwright.session import new_work_dir
 COUNTERS, PART = 1 << 20, 1 << 15
 # Bytes of text handled at once: what a worker holds beside its batch is about 40 times as much.
 SLICE_BYTES = 500_000
-# Groups that may share a shingle and still be paired with each other, and how often a larger crowd gets a new pivot.
-CROWD, PIVOTS = 32, 4
+# Groups that may share a shingle and still be paired with each other.
+CROWD = 32
 
 
 def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,14 +167,16 @@ def _differences(pairs: DataFrame, texts: DataFrame, levels: Broadcast, size: in
 
     ``near`` says whether they are similar; ``changes`` counts the shingles that
     only one of them has.  Of these, two similar members of which one isn't near
-    the pivot share so many that they meet in ``first``, the rarest ones, or, if
-    just one is near, in ``first`` of that one and in any of the other.
+    the pivot share so many that they meet in ``first``, or, if just one is near,
+    in ``first`` of that one and in any of the other.  Shingles that few members
+    are likely to add come first; last are those that nobody but the pivot has.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _both_sets(batches, size):
             near, changes, first, rest = [], [], [], []
             for x, y in sets:
-                changed = np.sort(_ranked(np.setxor1d(x, y, assume_unique=True), levels)).view(np.int64)
+                added, lacking = (_ranked(np.setdiff1d(p, q, assume_unique=True), levels) for p, q in ((x, y), (y, x)))
+                changed = np.concatenate([np.sort(added), np.sort(~lacking)]).view(np.int64)
                 n = len(changed)
                 # A partner that isn't near the pivot has more than its share of changes, so this many are common.
                 common = max(1, ((100 + percent) * n + (100 - percent) * (len(y) - len(x))) // (2 * (100 + percent)) + 1)
@@ -204,39 +207,23 @@ def _unseen(percent: int) -> Column:
     return F.ceil(F.greatest("n1", "n2") * percent / 100) - 1
 
 
-def _crowd_pairs(crowd: DataFrame, texts: DataFrame, levels: Broadcast, size: int, percent: int,
-                 stored: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Pairs that remain to be compared in crowds, and links found on the way, both as ``a, b``.
+def _crowd_pairs(crowd: DataFrame, differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of members that differ from their pivot in a common shingle and so may be similar.
 
-    ``crowd`` has ``key, member, n, part, away, role``: members that share a key
-    may be similar.  Roles tell which of them need to meet: 0 meets 0 and 2, and
-    1 meets 2.  The member that is least ``away`` becomes the pivot of its key.
+    ``crowd`` has ``member, n, part``.  Members that are both near a pivot are
+    linked by it, and don't meet.
     """
-    pairs = links = None
-
-    def both(so_far: DataFrame | None, more: DataFrame) -> DataFrame:
-        return more if so_far is None else so_far.union(more)
-
-    for number in range(PIVOTS + 1):
-        keys = crowd.groupBy("key").agg(F.count("*").alias("size"), F.min("part").alias("low"), F.max("part").alias("high"),
-                                        F.min_by("member", F.struct("away", "member")).alias("pivot")).filter("low != high")
-        crowd = stored(crowd.join(keys.select("key", "size", "pivot"), "key"), f"crowd-{number}")
-        small = crowd if number == PIVOTS else crowd.filter(F.col("size") <= CROWD)
-        left, right = (small.select("key", *[F.col(c).alias(c + s) for c in ("member", "n", "part", "role")]) for s in "12")
-        meet = (F.col("role1") == 0) & (F.col("role2") != 1) & ((F.col("role2") == 2) | (F.col("member1") < F.col("member2"))) \
-            | (F.col("role1") == 1) & (F.col("role2") == 2)
-        pairs = both(pairs, left.join(right, "key").filter(meet & (F.col("part1") != F.col("part2")) & _sizes_fit("n1", "n2", percent))
-                     .select(F.least("member1", "member2").alias("a"), F.greatest("member1", "member2").alias("b")))
-        large = crowd.filter(F.col("size") > CROWD)
-        if number == PIVOTS or large.isEmpty():
-            return pairs.distinct(), links
-        spokes = large.filter("member != pivot").select(F.col("member").alias("a"), F.col("pivot").alias("b")).distinct()
-        found = stored(_differences(spokes, texts, levels, size, percent), f"differences-{number}")
-        links = both(links, found.filter("near").select("a", "b"))
-        roles = found.select("a", "b", "changes", F.when(F.col("near"), 2).otherwise(0).alias("role"), F.explode("first").alias("change")) \
-            .union(found.select("a", "b", "changes", F.lit(1), F.explode("rest")))
-        crowd = roles.join(large.select(F.col("member").alias("a"), "n", "part").distinct(), "a").select(
-            F.xxhash64("b", "change").alias("key"), F.col("a").alias("member"), "n", "part", F.col("changes").alias("away"), "role")
+    # Role 0 meets 0 and 2, role 1 only 2: changes of members far from the pivot, first and other ones, and of near ones.
+    roles = differences.select("a", "b", F.when(F.col("near"), 2).otherwise(0).alias("role"), F.explode("first").alias("change")) \
+        .union(differences.select("a", "b", F.lit(1), F.explode("rest")))
+    sides = roles.join(crowd.select(F.col("member").alias("a"), "n", "part").distinct(), "a")
+    shared = sides.groupBy("b", "change").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min("role").alias("role")) \
+        .filter("low != high and role < 2")
+    sides = sides.join(shared.select("b", "change"), ["b", "change"])
+    left, right = (sides.select("b", "change", *[F.col(c).alias(c + s) for c in ("a", "n", "part", "role")]) for s in "12")
+    meet = (F.col("role1") == 0) & (F.col("role2") == 0) & (F.col("a1") < F.col("a2")) | (F.col("role1") < 2) & (F.col("role2") == 2)
+    return left.join(right, ["b", "change"]).filter(meet & (F.col("part1") != F.col("part2")) & _sizes_fit("n1", "n2", percent)) \
+        .select(F.least("a1", "a2").alias("a"), F.greatest("a1", "a2").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -288,28 +275,35 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     placed = stored(members.join(found, F.col("member") == F.col("node"), "left")
                     .select("grp", "n", "member", F.coalesce("component", "member").alias("part")), "placed")
     sides = met.select("token", "pos", "grp").join(placed.select("grp", "n", "part").distinct(), "grp")
-    mixed = sides.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("size")) \
+    # Similar sets differ by one size class at most, so a pair meets in the smaller class of the two.
+    own = F.floor(F.log("n") / (1.001 * max(math.log(100 / percent), 1e-9)))
+    sides = sides.withColumn("own", own).withColumn("class", F.explode(F.array(F.col("own"), F.col("own") - 1)))
+    meeting = ["token", "class"]
+    mixed = sides.groupBy(*meeting).agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("size")) \
         .filter("low != high")
-    open_ = stored(sides.join(mixed.select("token", "size"), "token"), "open-shingles")
+    open_ = stored(sides.join(mixed.select(*meeting, "size"), meeting), "open-shingles")
     crowded = F.col("size") > CROWD
     # Shingles of crowds aren't counted for the pairs found here, so all of them may be shared as well.
     hidden = open_.filter(crowded).groupBy("grp", "part").count()
     few = open_.filter(~crowded).join(hidden, ["grp", "part"], "left").na.fill(0, ["count"])
-    left, right = (few.select("token", *[F.col(c).alias(c + s) for c in ("pos", "grp", "n", "part", "count")]) for s in "12")
+    left, right = (few.select(*meeting, *[F.col(c).alias(c + s) for c in ("own", "pos", "grp", "n", "part", "count")]) for s in "12")
     reach = F.col("met") + F.least("count1", "count2") \
         + F.least(F.col("n1") - 1 - F.col("last1"), F.col("n2") - 1 - F.col("last2"), _unseen(percent))
-    groups = left.join(right, "token").filter("part1 < part2").filter(_sizes_fit("n1", "n2", percent)) \
+    groups = left.join(right, meeting).filter("part1 < part2 and class = least(own1, own2)").filter(_sizes_fit("n1", "n2", percent)) \
         .groupBy("grp1", "part1", "n1", "count1", "grp2", "part2", "n2", "count2") \
         .agg(F.count("*").alias("met"), F.max("pos1").alias("last1"), F.max("pos2").alias("last2")) \
         .filter((100 + percent) * reach >= percent * (F.col("n1") + F.col("n2")))
     one, two = (placed.select(F.col("grp").alias("grp" + s), F.col("part").alias("part" + s), F.col("member").alias(m))
                 for s, m in (("1", "a"), ("2", "b")))
     rest = groups.join(one, ["grp1", "part1"]).join(two, ["grp2", "part2"]).select("a", "b")
-    crowd = open_.filter(crowded).join(placed.select("grp", "part", "member"), ["grp", "part"]).select(
-        F.col("token").alias("key"), "member", "n", "part", F.col("pos").cast("long").alias("away"), F.lit(0).alias("role"))
-    in_crowds, near_pivot = _crowd_pairs(crowd, texts, levels, shingle, percent, stored)
-    late = _similar(stored(rest.union(in_crowds), "rest-pairs"), texts, shingle, percent)
-    late = stored(late if near_pivot is None else late.union(near_pivot), "rest-links")
+    # The pivot of a shingle is the member with the fewest rarer ones, which copies tend to stem from.
+    crowd = stored(open_.filter(crowded).join(placed.select("grp", "part", "member"), ["grp", "part"])
+                   .select(*meeting, "pos", "member", "n", "part"), "crowds")
+    pivots = crowd.groupBy(*meeting).agg(F.min_by("member", F.struct("pos", "member")).alias("b"))
+    spokes = crowd.join(pivots, meeting).filter("member != b").select(F.col("member").alias("a"), "b").distinct()
+    differences = stored(_differences(spokes, texts, levels, shingle, percent), "differences")
+    pairs = stored(rest.union(_crowd_pairs(crowd, differences, percent)), "rest-pairs")
+    late = stored(_similar(pairs, texts, shingle, percent).union(differences.filter("near").select("a", "b")), "rest-links")
     if not late.isEmpty():
         found = connected_components(links.union(late))
 
