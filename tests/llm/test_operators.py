@@ -75,6 +75,13 @@ def test_repeated_passages(docs):
         assert got[i]["n_removed"] == sum(covered)
 
 
+def test_passages_with_words_of_equal_code_are_told_apart(spark):
+    """Made-up words ``q652`` and ``q732`` have the same code in the automaton."""
+    text = " ".join(f"word{i}" for i in range(30)) + " {} " + " ".join(f"other{i}" for i in range(30))
+    docs = spark.createDataFrame([(i, text.format(w)) for i, w in enumerate(["q652", "q652", "q732", "q732"])], "doc_id long, text string")
+    assert [_by_id(remove_repeated_passages(docs, 50))[i]["n_removed"] for i in range(4)] == [0, 61, 0, 61]
+
+
 def test_repeated_lines(docs):
     got = _by_id(drop_repeated_lines(docs))
     holders = [i for i, t in TEXTS.items() if LONG_LINE in (t or "")]

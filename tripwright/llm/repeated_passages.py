@@ -158,7 +158,9 @@ def _without_repeats(window: int):
                     start, end, holder = (np.array(x) for x in zip(*found))
                     for a, b, h, f in zip(start.tolist(), end.tolist(),
                                           run_hashes(words.hashes, start, end).tolist(), holder.tolist()):
-                        automaton.add_word(coded[-1][a:b], (b - a, h, f))
+                        # Passages whose words have the same codes share an entry and are told apart by their hash.
+                        passage = coded[-1][a:b]
+                        automaton.add_word(passage, {**automaton.get(passage, {}), h: (b - a, f)})
         automaton.make_automaton()
         out = {"doc_id": [], "n_words": [], "n_removed": [], "kept_text": []}
         for part, codes in zip(parts, coded):
@@ -166,9 +168,8 @@ def _without_repeats(window: int):
             covered = np.zeros(len(words.hashes) + 1, np.int32)
             hits = []
             for i, doc in enumerate(part.column("doc_id").to_pylist()) if len(automaton) else ():
-                hits += [(end + 1 - n, end + 1, h)
-                         for end, (n, h, holder) in automaton.iter(codes, int(words.first[i]), int(words.first[i + 1]))
-                         if holder < doc]
+                for end, alike in automaton.iter(codes, int(words.first[i]), int(words.first[i + 1])):
+                    hits += [(end + 1 - n, end + 1, h) for h, (n, holder) in alike.items() if holder < doc]
             if hits:
                 start, end, h = (np.array(x, t) for x, t in zip(zip(*hits), (np.int64, np.int64, np.uint64)))
                 real = run_hashes(words.hashes, start, end) == h
