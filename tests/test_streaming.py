@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.oracle_compare import assert_same
@@ -22,6 +23,23 @@ CASES = [
 ]
 
 
+def forget_last_commit(spark, checkpoint):
+    """Remove the newest commit marker of a stream checkpoint made by this test, as a
+    crash between the sink write and the commit would leave it."""
+    jvm = spark.sparkContext._jvm
+    commits = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
+    fs = commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(commits):
+        return None
+    ids = [int(st.getPath().getName()) for st in fs.listStatus(commits)
+           if st.getPath().getName().isdigit()]
+    if not ids:
+        return None
+    last = max(ids)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits/{last}"), False)
+    return last
+
+
 @pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_stream_matches_sql(spark, sf001, query, sql, ordered):
     assert_same(query(spark, sf001), sql, sf001, ordered=ordered)
@@ -36,7 +54,6 @@ def test_publish_round_trip(spark, sf001, query, sql):
 
 
 def test_published_rides_decode_as_valid_with_pickup_time(spark, sf0001):
-    from pyspark.sql import functions as F
     from tripwright.functions import epoch_millis
     from tripwright.sources.tables import read_table
     from tripwright.streaming.codec import decode_messages, encode_rides_epoch
@@ -87,7 +104,6 @@ def test_decoder_flags_bad_messages(spark):
 
 
 def test_validated_load_counters_add_up(spark, sf001):
-    from pyspark.sql import functions as F
     r = J.Replay(spark, sf001, "test_counters", segments=3)
     sink = r.table("green", J.VALIDATED)
     counters = r.table("counters", J.COUNTERS, ["batch_id_seen"])
@@ -180,7 +196,7 @@ def test_forgotten_commit_is_run_again(spark, sf0001):
     stream = J.decode_messages(file_source(spark, topic, 1).filter("topic = 'rides'"))
     J.run_batches(stream, handler, f"{root}/ckpt", J.REPLAY_TRIGGER)
     before = sorted(map(tuple, sink.read(spark).collect()), key=str)
-    last = J.forget_last_commit(spark, f"{root}/ckpt")
+    last = forget_last_commit(spark, f"{root}/ckpt")
     J.run_batches(stream, handler, f"{root}/ckpt", J.REPLAY_TRIGGER)
     assert calls.count(last) == 2
     assert os.path.exists(local_path(f"{root}/ckpt/commits/{last}"))
@@ -198,3 +214,11 @@ def test_best_row_is_written_only_when_it_changes(spark, tmp_path):
                           trigger={"availableNow": True})
     written = top.read_batches(spark).orderBy("batch_id").collect()
     assert [(r.batch_id, r.total_tip_amount) for r in written] == [(0, 5.0), (2, 9.0)]
+
+
+def test_only_one_whole_object_is_a_valid_message(spark):
+    from tripwright.streaming.codec import is_json_object
+    texts = {'{"a":1}': True, ' {"a":[1,{"b":"]}"}]} ': True, "{}": True, '{"a":1}] x': False, '{"a":1}],[1': False,
+             '{"a":1},"b":2': False, '{"a":1}} x': False, '{"a":1}{"b":2}': False, '{"a":': False, "[]": False, "1": False, "": False}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.ok for r in df.select("t", is_json_object(F.col("t")).alias("ok")).collect()} == texts

@@ -55,7 +55,9 @@ def is_json_object(text: Column) -> Column:
     """True for valid UTF-8 text holding exactly one JSON object."""
     # As the only element of an array, an object with anything after it is malformed or not alone.
     alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
-    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & alone, F.lit(False))
+    # Text that closes the array itself doesn't close an object as well.
+    value = F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & alone & value, F.lit(False))
 
 
 def event_time(topic: Column, fields: Column) -> Column:

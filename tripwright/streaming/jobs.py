@@ -375,9 +375,7 @@ def stream_longest_session_query(spark: SparkSession, data_dir: str) -> DataFram
 def stream_restart_resume_query(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
     """The session job stopped and restarted from its checkpoint while the
     topic grows segment by segment (by publish time), one micro-batch per
-    file; the result equals an uninterrupted run.  Half way, the last commit
-    marker of this run's checkpoint is removed, as a crash between the sink
-    write and the commit would leave it, so that batch is run again."""
+    segment; the result equals an uninterrupted run."""
     use_utc(spark)
     shared_dir(spark)
     root = new_work_dir(spark, "sessions_restart")
@@ -392,28 +390,9 @@ def stream_restart_resume_query(spark: SparkSession, data_dir: str, segments: in
             write_end_marker(spark, topic)
         run_batches(sessions(file_source(spark, topic), REPLAY_LATENESS), detail.write,
                     checkpoint, REPLAY_TRIGGER)
-        if k == segments // 2:
-            forget_last_commit(spark, checkpoint)
     return detail.read(spark)
 
 
-def forget_last_commit(spark: SparkSession, checkpoint: str) -> int | None:
-    """Remove the newest commit marker of a stream checkpoint made by this
-    run, so the next start runs that micro-batch again."""
-    jvm = spark.sparkContext._jvm
-    commits = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
-    fs = commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(commits):
-        return None
-    ids = [int(st.getPath().getName()) for st in fs.listStatus(commits)
-           if st.getPath().getName().isdigit()]
-    if not ids:
-        return None
-    last = max(ids)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits/{last}"), False)
-    return last
-
-
 def stream_late_event_drop_query(spark: SparkSession, data_dir: str, lateness: str = "5 seconds",
                                  segments: int = 8) -> DataFrame:
     """Live hourly trip counts per zone over the rides topic with a 5-second
