@@ -10,7 +10,8 @@ def _plan(df) -> str:
 
 def test_flagship_broadcasts_lookups_and_runs_no_python(spark, sf0001):
     plan = _plan(W.monthly_zone_revenue_query(spark, sf0001))
-    assert plan.count("BroadcastHashJoin") == 3
+    assert plan.count("BroadcastHashJoin") == 1  # the pickup zone is all that the mart looks up
+    assert _plan(W.fact_trips_query(spark, sf0001)).count("BroadcastHashJoin") == 3
     assert "SortMergeJoin" not in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "partial_sum" in plan
