@@ -2,10 +2,10 @@
 
 Every word, pair and triple of the training texts counts.  The states of the
 automaton are the contexts that training saw: no word, one word, two words.  A
-state has an arc for each word that followed it; any other word falls back to
-the shorter context, at the price of the state's failure weight.  The state
-before a token is the longest known context there, so the weights of all tokens
-of a shard are worked out together.
+state has an arc for each word that followed it; any other word follows the
+failure arc to the shorter context, at the price of the state's failure weight.
+Each shard of documents compiles the part of the automaton that its texts can
+reach, and walks every text once from left to right.
 
 Sequences are counted without a table that grows in one place.  Each shard of
 documents sends its distinct sequences, sorted by hash and packed, to the
@@ -22,6 +22,7 @@ class add up to one.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -127,34 +128,78 @@ def _tell(key: tuple[pa.Scalar, ...], table: pa.Table, size: int) -> pa.Table:
         "n": once_per_bucket(total.sum()), "v": once_per_bucket((total > 0).sum()), "once": once_per_bucket((total == 1).sum())})
 
 
+class BackoffAutomaton:
+    """States, arcs and failure arcs that the texts of one shard can reach.
+
+    State 0 is the empty context, followed by the shard's words and then its
+    pairs.  ``arcs`` numbers the arcs by state and word; state 0 has one for
+    every word, so each walk finds an arc in the end.
+    """
+
+    def __init__(self, word: np.ndarray, told: pa.Table, pairs: tuple[np.ndarray, np.ndarray],
+                 triples: tuple[np.ndarray, np.ndarray], alone: np.ndarray):
+        """``word`` numbers the tokens, ``pairs`` and ``triples`` say where those start and number them;
+        ``alone`` is the probability of each word without context."""
+        count, after = ([_answers(told, size, column, np.int64) for size in (1, 2, 3)] for column in ("seen", "after"))
+        self.words = len(alone)
+        # One place of each distinct pair and triple tells the words that it consists of.
+        at = np.zeros(len(count[1]), np.int64)
+        at[pairs[1]] = pairs[0]
+        before, last = word[at], word[at + 1]
+        pair_at = np.zeros(len(word), np.int64)
+        pair_at[pairs[0]] = pairs[1]
+        at = np.zeros(len(count[2]), np.int64)
+        at[triples[1]] = triples[0]
+        context, shorter, third = pair_at[at], pair_at[at + 1], word[at + 2]
+
+        # What a context leaves to shorter ones; nothing follows the end of a text.
+        left = [np.where(a > 0, DISCOUNT * a / np.maximum(c, 1), 1) for c, a in zip(count[:2], after)]
+        two = np.maximum(count[1] - DISCOUNT, 0) / np.maximum(count[0][before], 1) + left[0][before] * alone[last]
+        three = np.maximum(count[2] - DISCOUNT, 0) / np.maximum(count[1][context], 1) + left[1][context] * two[shorter]
+
+        first_pair, known, seen = 1 + self.words, np.flatnonzero(count[1]), np.flatnonzero(count[2])
+        keys = [np.arange(self.words), (1 + before[known]) * self.words + last[known],
+                (first_pair + context[seen]) * self.words + third[seen]]
+        self.arcs = {key: arc for arc, key in enumerate(np.concatenate(keys).tolist())}
+        self.weight = array("d", np.log10(np.concatenate([alone, two[known], three[seen]])).tobytes())
+        self.leads_to = array("q", np.concatenate([np.where(count[0] > 0, 1 + np.arange(self.words), 0), first_pair + known,
+                                                   first_pair + shorter[seen]]).astype(np.int64).tobytes())
+        self.falls_to = array("q", np.concatenate([np.zeros(first_pair, np.int64), 1 + last]).astype(np.int64).tobytes())
+        self.failure = array("d", np.log10(np.concatenate([[1.0], *left])).tobytes())
+
+    def walk(self, words: list[int]) -> float:
+        """Log10 probability of one text, its end included."""
+        find, n, weight, leads_to, falls_to, failure = \
+            self.arcs.get, self.words, self.weight, self.leads_to, self.falls_to, self.failure
+        total, state = 0.0, 0
+        for word in words:
+            arc = find(state * n + word)
+            while arc is None:
+                total += failure[state]
+                state = falls_to[state]
+                arc = find(state * n + word)
+            total += weight[arc]
+            state = leads_to[arc]
+        return total
+
+
 def _score(table: pa.Table, told: pa.Table, n: int, v: int, once: int) -> pa.Table:
     """Scores of a shard's texts; training has ``n`` tokens, ``v`` different ones, ``once`` of them seen once."""
     tokens, text = _tokens(table)
 
-    def ending_here(size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Count of the ``size`` tokens up to each token, and of the different words after them."""
+    def numbered(size: int) -> tuple[np.ndarray, np.ndarray]:
         at, hashes = _sequences(tokens, text, size)
-        number = np.unique(hashes, return_inverse=True)[1]
-        out = np.zeros((2, len(tokens)), np.int64)
-        for row, column in zip(out, ("seen", "after")):
-            row[at + size - 1] = _answers(told, size, column, np.int64)[number]
-        return out[0], out[1]
-
-    def step(shorter: np.ndarray, count: np.ndarray, context: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """Weight of each token from the context before it: its arc, or the failure weight times ``shorter``."""
-        seen, after = (np.where(text == np.roll(text, 1), np.roll(c, 1), 0) for c in context)
-        seen[:1] = 0
-        failure = np.where(seen > 0, DISCOUNT * after / np.maximum(seen, 1), 1)
-        return np.maximum(count - DISCOUNT, 0) / np.maximum(seen, 1) + failure * shorter
-
-    one, two, (three, _) = map(ending_here, (1, 2, 3))
-    c, discount = one[0], (once + 0.5) / (v + 1)
-    alone = np.where(c > 0, c - discount, max(discount * v, 1)) / max(n, 1)
+        return at, np.unique(hashes, return_inverse=True)[1]
+
+    word, seen, discount = numbered(1)[1], _answers(told, 1, "seen", np.int64), (once + 0.5) / (v + 1)
+    alone = np.where(seen > 0, seen - discount, max(discount * v, 1)) / max(n, 1)
+    automaton = BackoffAutomaton(word, told, numbered(2), numbered(3), alone)
+    ends, c = np.cumsum(np.bincount(text, minlength=table.num_rows)).tolist(), seen[word]
     add = lambda values: np.bincount(text, values, table.num_rows)
     return pa.table({
         "doc_id": table.column("doc_id"), "n_tokens": add(None), "n_known": add(c > 0).astype(np.int64),
         "train_tokens": np.full(table.num_rows, n, np.int64), "base_score": add(np.log10((c + 1) / (n + v + 1))),
-        "score": add(np.log10(step(step(alone, two[0], one), three, two)))})
+        "score": [automaton.walk(word[a:b].tolist()) for a, b in zip([0, *ends], ends)]})
 
 
 def _asking(size: int, buckets: int) -> Callable[..., pa.Table]:
