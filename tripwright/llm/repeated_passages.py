@@ -1,13 +1,13 @@
 """Remove passages of a minimum length that already stand in an earlier document.
 
-1. Every run of ``window`` words picks the smallest hash among the short word
-   groups inside it.  Equal runs pick the same one, so only about one hash in
-   twenty words has to be shuffled to learn which passages recur.
-2. Where a recurring hash stands in differing surroundings, the hashes of the
-   runs themselves are compared.
-3. Each shard of documents compiles its confirmed passages into one
-   Aho-Corasick automaton over word codes, streams all its documents through
-   it, and checks each hit by a 64-bit hash.
+1. Every run of ``window`` words picks the phrase with the smallest hash among
+   the short ones inside it.  Equal runs pick the same one, so only about one
+   phrase in twenty words has to be shuffled to learn which passages recur.
+2. A recurring phrase that always stands in the same passage confirms all of
+   it.  Where the surroundings differ, the hashes of the runs are compared.
+3. Each shard of documents compiles its confirmed phrases into one Aho-Corasick
+   automaton over word codes and streams all its documents through it.  The
+   passage around each hit is then checked by a 64-bit hash.
 
 A passage that stands in a large part of all documents reaches a reducer once
 per shard, not once per document.
@@ -20,14 +20,15 @@ from itertools import compress
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.llm.shards import into_shards
 from tripwright.llm.words import Words, run_hashes, small_slices, split_words
 
-# Longest run of windows compiled as one pattern; bounds the automaton's depth.
-PATTERN_WINDOWS = 150
+# The automaton reads each word as one of these characters, which take two bytes.
+FIRST_CODE, CODES = 0x100, 0x700
 NOWHERE = np.iinfo(np.int64).max
 
 _HOLDERS = "key long, shard int, first long, last long"
@@ -42,14 +43,25 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
+def _phrase_size(window: int) -> int:
+    return max(1, window // 3)
+
+
+def _phrase_hashes(words: Words, size: int) -> np.ndarray:
+    at = np.arange(max(0, len(words.hashes) - size + 1))
+    return run_hashes(words.hashes, at, at + size)
+
+
 def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start of each window and the hash that it picks."""
-    starts = words.windows(window)
+    """Start of each window and the hash of the phrase that it picks."""
+    starts, size = words.windows(window), _phrase_size(window)
     if not len(starts):
         return starts, np.zeros(0, np.uint64)
-    group = max(1, window // 3)
-    at = np.arange(len(words.hashes) - group + 1)
-    return starts, _sliding_min(run_hashes(words.hashes, at, at + group), window - group + 1)[starts]
+    return starts, _sliding_min(_phrase_hashes(words, size), window - size + 1)[starts]
+
+
+def _codes(words: Words) -> np.ndarray:
+    return (FIRST_CODE + words.hashes % np.uint64(CODES)).astype("<u2")
 
 
 def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,22 +98,33 @@ def _joined(parts: list[np.ndarray], dtype) -> np.ndarray:
 
 
 def _anchors(window: int):
+    size = _phrase_size(window)
+
     def of_shard(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        picked, docs, around = [], [], []
+        picked, docs, around, before, length = [], [], [], [], []
+        phrases = [np.zeros((0, size), "<u2")]
         for part in small_slices(table):
             words = split_words(part.column("text"))
             starts, anchors = _windows(words, window)
             if len(starts):
                 doc = _column(part, "doc_id")[words.text_of_word()[starts]]
                 a, b = _runs(anchors, doc)
+                start, end = starts[a], starts[b - 1] + window
+                # Where the phrase first stands in the passage of the windows that pick it.
+                inside = _phrase_hashes(words, size)[start[:, None] + np.arange(window - size + 1)].argmin(axis=1)
                 picked.append(anchors[a].view(np.int64))
                 docs.append(doc[a])
-                around.append(run_hashes(words.hashes, starts[a], starts[b - 1] + window).view(np.int64))
+                around.append(run_hashes(words.hashes, start, end).view(np.int64))
+                before.append(inside)
+                length.append(end - start)
+                phrases.append(_codes(words)[(start + inside)[:, None] + np.arange(size)])
         doc, block = _joined(docs, np.int64), _joined(around, np.int64)
-        keys, (first, last, low, high) = _reduced(_joined(picked, np.int64), [
-            (np.minimum, doc), (np.maximum, doc), (np.minimum, block), (np.maximum, block)])
+        keys, (first, last, low, high, one) = _reduced(_joined(picked, np.int64), [
+            (np.minimum, doc), (np.maximum, doc), (np.minimum, block), (np.maximum, block), (np.minimum, np.arange(len(doc)))])
         return pa.table({"key": keys, "shard": np.full(len(keys), key[0].as_py(), np.int32),
-                         "first": first, "last": last, "low": low, "high": high})
+                         "first": first, "last": last, "low": low, "high": high,
+                         "before": _joined(before, np.int64)[one].astype(np.int32), "length": _joined(length, np.int64)[one],
+                         "phrase": pa.array([p.tobytes() for p in np.concatenate(phrases)[one]], pa.binary())})
     return of_shard
 
 
@@ -122,60 +145,58 @@ def _differing_windows(window: int):
     return of_shard
 
 
-def _passages(words: Words, doc: np.ndarray, window: int, by_anchor, by_window):
-    """Word bounds and first holder of the confirmed passages that the documents repeat."""
-    starts, picked = _windows(words, window)
-    holder = _looked_up(picked.view(np.int64), *by_anchor, NOWHERE)
-    open_ = np.flatnonzero(holder == NOWHERE)
-    at = starts[open_]
-    holder[open_] = _looked_up(run_hashes(words.hashes, at, at + window).view(np.int64), *by_window, NOWHERE)
-    of = words.text_of_word()[starts]
-    a, b = _runs(holder, of)
-    keep = holder[a] < doc[of[a]]
-    for x, y, first in zip(a[keep], b[keep], holder[a[keep]]):
-        for z in range(x, y, PATTERN_WINDOWS):
-            yield starts[z], starts[min(z + PATTERN_WINDOWS, y) - 1] + window, first
-
-
-def _codes(words: Words) -> str:
-    """One character per word, so that the automaton moves a word at a time."""
-    return (words.hashes % np.uint64(0x100000) + np.uint64(0x10000)).astype("<u4").tobytes().decode("utf-32-le")
+def _covered(words: Words, docs: np.ndarray, window: int, automaton: ahocorasick.Automaton,
+             phrases: dict[str, np.ndarray], windows: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Which words lie in a passage that an earlier document holds."""
+    out, size = np.zeros(len(words.hashes) + 1, np.int32), _phrase_size(window)
+    codes, bounds, hits = _codes(words).tobytes().decode("utf-16-le"), words.first.tolist(), []
+    for text, (a, b) in enumerate(zip(bounds, bounds[1:])) if len(automaton) else ():
+        hits += [(end + 1 - size, text, p) for end, alike in automaton.iter(codes, a, b) for p in alike]
+    if not hits:
+        return out[:-1] > 0
+    at, text, phrase = np.array(hits).T
+    known = {name: column[phrase] for name, column in phrases.items()}
+    same = lambda start, end, hashes: run_hashes(words.hashes, start, end).view(np.int64) == hashes
+    real = same(at, at + size, known["key"]) & (known["first"] < docs[text])
+
+    def cover(start: np.ndarray, end: np.ndarray) -> None:
+        np.add.at(out, start, 1)
+        np.add.at(out, end, -1)
+
+    start = at - known["before"]
+    end = start + known["length"]
+    whole = np.flatnonzero(real & known["whole"] & (start >= words.first[text]) & (end <= words.first[text + 1]))
+    whole = whole[same(start[whole], end[whole], known["low"][whole])]
+    cover(start[whole], end[whole])
+
+    # Surroundings differ: each window around the phrase is looked up by itself.
+    part = np.flatnonzero(real & ~known["whole"])
+    start, text = (at[part, None] - np.arange(window - size + 1)).ravel(), np.repeat(text[part], window - size + 1)
+    inside = (start >= words.first[text]) & (start + window <= words.first[text + 1])
+    start, one = np.unique(start[inside], return_index=True)
+    holder = _looked_up(run_hashes(words.hashes, start, start + window).view(np.int64), *windows, NOWHERE)
+    start = start[holder < docs[text[inside][one]]]
+    cover(start, start + window)
+    return np.cumsum(out[:-1]) > 0
 
 
 def _without_repeats(window: int):
     def of_shard(table: pa.Table, confirmed: pa.Table) -> pa.Table:
-        order = np.argsort(_column(confirmed, "key"), kind="stable")
-        keys, first, whole = (_column(confirmed, c)[order] for c in ("key", "first", "whole"))
-        by_anchor, by_window = (keys[whole], first[whole]), (keys[~whole], first[~whole])
-        parts = list(small_slices(table))
-        automaton, coded = ahocorasick.Automaton(), []
-        for part in parts:
-            words = split_words(part.column("text"))
-            coded.append(_codes(words))
-            if len(keys):
-                found = list(_passages(words, _column(part, "doc_id"), window, by_anchor, by_window))
-                if found:
-                    start, end, holder = (np.array(x) for x in zip(*found))
-                    for a, b, h, f in zip(start.tolist(), end.tolist(),
-                                          run_hashes(words.hashes, start, end).tolist(), holder.tolist()):
-                        # Passages whose words have the same codes share an entry and are told apart by their hash.
-                        passage = coded[-1][a:b]
-                        automaton.add_word(passage, {**automaton.get(passage, {}), h: (b - a, f)})
+        is_phrase = confirmed.column("phrase").is_valid()
+        runs, found = confirmed.filter(pa.compute.invert(is_phrase)), confirmed.filter(is_phrase)
+        order = np.argsort(_column(runs, "key"))
+        windows = _column(runs, "key")[order], _column(runs, "first")[order]
+        phrases = {c: _column(found, c) for c in ("key", "first", "whole", "low", "before", "length")}
+        automaton = ahocorasick.Automaton()
+        for i, phrase in enumerate(found.column("phrase").to_pylist()):
+            # Phrases whose words have the same codes share an entry and are told apart by their hash.
+            pattern = phrase.decode("utf-16-le")
+            automaton.add_word(pattern, (*automaton.get(pattern, ()), i))
         automaton.make_automaton()
         out = {"doc_id": [], "n_words": [], "n_removed": [], "kept_text": []}
-        for part, codes in zip(parts, coded):
+        for part in small_slices(table):
             words = split_words(part.column("text"))
-            covered = np.zeros(len(words.hashes) + 1, np.int32)
-            hits = []
-            for i, doc in enumerate(part.column("doc_id").to_pylist()) if len(automaton) else ():
-                for end, alike in automaton.iter(codes, int(words.first[i]), int(words.first[i + 1])):
-                    hits += [(end + 1 - n, end + 1, h) for h, (n, holder) in alike.items() if holder < doc]
-            if hits:
-                start, end, h = (np.array(x, t) for x, t in zip(zip(*hits), (np.int64, np.int64, np.uint64)))
-                real = run_hashes(words.hashes, start, end) == h
-                np.add.at(covered, start[real], 1)
-                np.add.at(covered, end[real], -1)
-            kept = np.cumsum(covered[:-1]) == 0
+            kept = ~_covered(words, _column(part, "doc_id"), window, automaton, phrases, windows)
             data = words.data.tobytes()
             for i, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
                 own = data[words.text_ends[i]:words.text_ends[i + 1]].split()  # at the same bytes as split_words
@@ -200,17 +221,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     shards = into_shards(docs)
     by_shard = shards.groupBy("shard")
-    anchors = by_shard.applyInArrow(_anchors(window), _HOLDERS + ", low long, high long")
+    anchors = by_shard.applyInArrow(_anchors(window), _HOLDERS + ", low long, high long, before int, length long, phrase binary")
     same = Window.partitionBy("key")
-    recurring = anchors.select("key", "shard", F.min("first").over(same).alias("first"),
-                               F.max("last").over(same).alias("last"),
-                               (F.min("low").over(same) == F.max("high").over(same)).alias("whole")) \
-        .filter("first != last").drop("last")
-    windows = by_shard.cogroup(recurring.filter("not whole").groupBy("shard")) \
+    holders = [F.min("first").over(same).alias("first"), F.max("last").over(same).alias("last")]
+    recurring = anchors.select("key", "shard", *holders, (F.min("low").over(same) == F.max("high").over(same)).alias("whole"),
+                               "low", "before", "length", "phrase").filter("first != last").drop("last")
+    windows = by_shard.cogroup(recurring.filter("not whole").select("key", "shard").groupBy("shard")) \
         .applyInArrow(_differing_windows(window), _HOLDERS)
-    differing = windows.select("key", "shard", F.min("first").over(same).alias("first"),
-                               F.max("last").over(same).alias("last"), F.lit(False).alias("whole")) \
-        .filter("first != last").drop("last")
-    confirmed = recurring.filter("whole").unionByName(differing)
+    differing = windows.select("key", "shard", *holders).filter("first != last").drop("last")
+    confirmed = recurring.unionByName(differing, allowMissingColumns=True)
     return by_shard.cogroup(confirmed.groupBy("shard")) \
         .applyInArrow(_without_repeats(window), "doc_id long, n_words long, n_removed long, kept_text string")
