@@ -58,7 +58,7 @@ class Mixture:
             .withColumn("_most", F.array_max("_log")) \
             .withColumn("_part", F.transform("_log", lambda x: F.exp(x - F.col("_most")))) \
             .withColumn("_sum", F.aggregate("_part", F.lit(0.0), lambda a, b: a + b)) \
-            .withColumn("_p", F.transform("_part", lambda p: F.round(p / F.col("_sum"), 2))) \
+            .withColumn("_p", F.transform("_part", lambda p: F.round(p / F.col("_sum"), 3))) \
             .drop("_log", "_most", "_part", "_sum")
 
     def rate(self, posterior: Column) -> Column:
@@ -81,13 +81,14 @@ def _walk(steps: list[list[float]], posterior: Column) -> Column:
 
 
 def fit_mixture(traits: DataFrame, labelled: DataFrame, targets: Mapping[str, float],
-                most_steps: int = 20, close: float = 0.005) -> Mixture:
+                close: float = 0.005, patience: int = 10) -> Mixture:
     """Fit on ``traits`` (``doc_id, _tokens, _trait``) and ``labelled`` (``doc_id, domain``).
 
     ``targets`` gives the wanted share of tokens per domain; shares are made to
     add up to one, and labels of other domains are ignored.  Ends when every
-    domain is within ``close`` of its target, or after ``most_steps``.  Targets
-    that no nonnegative rates can reach are approached as closely as they can.
+    domain is within ``close`` of its target.  Targets that no nonnegative rates
+    can reach are approached until ``patience`` steps bring less than one
+    percent of what is missing; the closest rates count.
     """
     spark = traits.sparkSession
     domains = [d for d, share in targets.items() if share > 0]
@@ -114,24 +115,35 @@ def fit_mixture(traits: DataFrame, labelled: DataFrame, targets: Mapping[str, fl
     # Residuals count relative to their targets, so a small domain converges as fast as a large one.
     overlap = np.array([[pairs[f"{i}_{j}"] / pairs["all"] / math.sqrt(wanted[i] * wanted[j]) for j in d] for i in d])
     size_of_step = 1 / np.linalg.eigvalsh(overlap)[-1]
+    best, best_steps, goal, since = math.inf, 0, math.inf, 0
     while True:
         walked = cells.withColumn("at", _walk(result.steps, F.col("p")))
         sums = walked.agg(*[F.sum(F.col("tokens") * F.col("at")[which] * F.get("p", F.lit(i))).alias(f"{which}{i}")
                             for i in d for which in ("rate", "ahead")]).first()
         reached, ahead = (np.array([sums[f"{which}{i}"] for i in d]) / pairs["all"] for which in ("rate", "ahead"))
-        if np.abs(reached - wanted).max() <= close or len(result.steps) >= most_steps:
-            result.expected = dict(zip(domains, reached.tolist()))
+        missing, since = float(((reached - wanted) ** 2 / wanted).sum()), since + 1
+        close_enough = np.abs(reached - wanted).max() <= close
+        if missing < best or close_enough:
+            best, best_steps, result.expected = missing, len(result.steps), dict(zip(domains, reached.tolist()))
+        if missing < 0.99 * goal:
+            goal, since = missing, 0
+        if close_enough or since >= patience:
+            del result.steps[best_steps:]
             return result
         result.steps.append((size_of_step * (ahead - wanted) / wanted).tolist())
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float]) -> DataFrame:
-    """``docs`` with a probability column per domain, ``rate`` and ``copies``.
+    """``docs`` with ``n_tokens``, a probability ``p_...`` per domain, ``rate``, ``copies`` and ``reached``.
 
     ``rate`` is how often the document should be used on average, ``copies``
     the same as a whole number, rounded up or down by a hash of the id.
-    Every input row stays.  Without labels or tokens every rate is 1.
+    ``reached`` holds the share of the tokens that each domain gets by these
+    rates, the same on every row.  Columns of ``docs`` with one of these names
+    are replaced.  Every input row stays; null and empty texts have no tokens.
+    Without labels or tokens every rate is 1, and nothing is ``reached``.
     """
+    docs = docs.drop("n_tokens", "rate", "copies", "reached", *[f"p_{d}" for d in targets])
     path = new_work_dir(docs.sparkSession, "traits") + "/rows"
     with_traits(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "_tokens", "_trait").write.parquet(path)
     mixture = fit_mixture(docs.sparkSession.read.parquet(path), labelled, targets)
@@ -140,6 +152,7 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, fl
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("copies")), F.lit(1_000_000)) / 1_000_000
     return out.withColumns({
         **{f"p_{d}": F.get("_p", F.lit(i)) for i, d in enumerate(mixture.domains)},
+        "reached": F.struct(*[F.lit(mixture.expected.get(d)).cast("double").alias(d) for d in mixture.domains]),
         "copies": (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int"),
     }).withColumnRenamed("_tokens", "n_tokens").drop("_trait", "_p")
 
