@@ -76,10 +76,10 @@ def test_repeated_passages(docs):
 
 
 def test_passages_with_words_of_equal_code_are_told_apart(spark):
-    """Made-up words ``q652`` and ``q732`` have the same code in the automaton."""
-    text = " ".join(f"word{i}" for i in range(30)) + " {} " + " ".join(f"other{i}" for i in range(30))
-    docs = spark.createDataFrame([(i, text.format(w)) for i, w in enumerate(["q652", "q652", "q732", "q732"])], "doc_id long, text string")
-    assert [_by_id(remove_repeated_passages(docs, 50))[i]["n_removed"] for i in range(4)] == [0, 61, 0, 61]
+    """Made-up words ``q60`` and ``q63`` have the same code in the automaton."""
+    texts = [" ".join(f"word{i} {w}" for i in range(30)) for w in ("q60", "q60", "q63", "q63")]
+    got = _by_id(remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 50))
+    assert [got[i]["n_removed"] for i in range(4)] == [0, 60, 0, 60]
 
 
 def test_repeated_lines(docs):
@@ -208,8 +208,8 @@ def test_token_counts_equal_the_library(docs):
         definition = f.read()
     got = _by_id(count_tokens(docs, definition))
     assert all(got[i]["n_tokens"] == count(t or "") for i, t in TEXTS.items())
-    text = "I'll  go<|endoftext|> \n now, 漢字 12x "
-    assert PrefixCounter(definition).prefix_counts(text) == [count(text[:i]) for i in range(len(text) + 1)]
+    for text in ("I'll  go<|endoftext|> \n now, 漢字 12x ", "go  <|endoftext|>", "so!<|endoftext|><|endoftext|> \n<|endoftext|>' <|endoftext|>"):
+        assert PrefixCounter(definition).prefix_counts(text) == [count(text[:i]) for i in range(len(text) + 1)]
 
 
 def test_secrets(spark):
@@ -220,11 +220,22 @@ def test_secrets(spark):
 
 
 def test_mixing_reaches_the_targets(spark):
-    data = spark.createDataFrame([(i, "some plain words here", "en" if i % 4 else "fr", "s") for i in range(800)],
-                                 "doc_id long, text string, lang string, source string")
+    data = spark.createDataFrame([(i, "some plain words here", "en" if i % 4 else "fr", "s", -1, None) for i in range(800)],
+                                 "doc_id long, text string, lang string, source string, n_tokens int, rate string")
     mixed = mix_documents(data, data.selectExpr("doc_id", "lang as domain"), {"en": 0.5, "fr": 0.5})
     shares = {r["lang"]: r["n"] for r in mixed.groupBy("lang").agg(F.sum(F.col("rate") * F.col("n_tokens")).alias("n")).collect()}
     assert abs(shares["fr"] / sum(shares.values()) - 0.5) < 0.02
+    reached = mixed.select("reached.*").distinct().collect()
+    assert len(reached) == 1 and abs(reached[0]["fr"] - 0.5) <= 0.005
+
+
+def test_mixing_comes_as_close_to_targets_out_of_reach_as_it_can(spark):
+    """Every document is equally likely to be of either domain, so the shares can't differ."""
+    data = spark.createDataFrame([(i, "some plain words here") for i in range(40)], "doc_id long, text string")
+    mixed = mix_documents(data, data.selectExpr("doc_id", "if(doc_id % 2 = 0, 'a', 'b') as domain"), {"a": 0.8, "b": 0.2})
+    assert mixed.count() == 40
+    rate, reached = mixed.select("rate", "reached").first()
+    assert reached["a"] == pytest.approx(reached["b"]) and rate == pytest.approx(0.64, abs=0.01)
 
 
 def test_empty_tables(docs, labels):

@@ -148,16 +148,17 @@ class PrefixCounter:
     def prefix_counts(self, text: str) -> list[int]:
         """Tokens of ``text[:i]`` for every ``i`` from 0 to the length of the text.
 
-        A cut inside a special token leaves ordinary text, a cut inside a
-        contraction leaves an apostrophe and letters, and white space before a
-        cut belongs together: these few are counted as the pieces that they
-        form when nothing follows.
+        A cut inside a special token leaves ordinary text that may continue the
+        piece before it, a cut inside a contraction leaves an apostrophe and
+        letters, and white space before a cut belongs together: these few are
+        counted as the pieces that they form when nothing follows.
         """
-        out = [0]
+        out, tail, settled = [0], "", 0  # the last piece of ordinary text, and the count before it
         for part, special in self._parts(text):
             base = out[-1]
             if special:
-                out += [base + self.count(part[:i]) for i in range(1, len(part))] + [base + 1]
+                out += [settled + self.count(tail + part[:i]) for i in range(1, len(part))] + [base + 1]
+                tail, settled = "", base + 1
                 continue
             blank, before = -1, base  # where the white space before the cut began, and the count there
             for m in self._pieces.finditer(part):
@@ -172,6 +173,7 @@ class PrefixCounter:
                         blank = -1
                         cut = i < len(piece) and piece[0] == "'" and piece[1].isalpha()
                         out.append(base + (self.count(piece[:i]) if cut else counts[i]))
+                tail, settled = piece, base
                 base += counts[-1]
         return out
 
