@@ -142,14 +142,19 @@ class BackoffAutomaton:
         ``alone`` is the probability of each word without context."""
         count, after = ([_answers(told, size, column, np.int64) for size in (1, 2, 3)] for column in ("seen", "after"))
         self.words = len(alone)
-        # One place of each distinct pair and triple tells the words that it consists of.
+        # The first place of each distinct pair and triple tells the words that it consists of.
         at = np.zeros(len(count[1]), np.int64)
-        at[pairs[1]] = pairs[0]
+        at[pairs[1][::-1]] = pairs[0][::-1]
         before, last = word[at], word[at + 1]
+        # Arcs are numbered in the order of the texts, so a walk finds most of them side by side in memory.
+        known = np.argsort(at)
+        known = known[count[1][known] > 0]
         pair_at = np.zeros(len(word), np.int64)
         pair_at[pairs[0]] = pairs[1]
         at = np.zeros(len(count[2]), np.int64)
-        at[triples[1]] = triples[0]
+        at[triples[1][::-1]] = triples[0][::-1]
+        seen = np.argsort(at)
+        seen = seen[count[2][seen] > 0]
         context, shorter, third = pair_at[at], pair_at[at + 1], word[at + 2]
 
         # What a context leaves to shorter ones; nothing follows the end of a text.
@@ -157,10 +162,11 @@ class BackoffAutomaton:
         two = np.maximum(count[1] - DISCOUNT, 0) / np.maximum(count[0][before], 1) + left[0][before] * alone[last]
         three = np.maximum(count[2] - DISCOUNT, 0) / np.maximum(count[1][context], 1) + left[1][context] * two[shorter]
 
-        first_pair, known, seen = 1 + self.words, np.flatnonzero(count[1]), np.flatnonzero(count[2])
+        first_pair = 1 + self.words
         keys = [np.arange(self.words), (1 + before[known]) * self.words + last[known],
                 (first_pair + context[seen]) * self.words + third[seen]]
-        self.arcs = {key: arc for arc, key in enumerate(np.concatenate(keys).tolist())}
+        keys = np.concatenate(keys).tolist()
+        self.arcs = dict(zip(keys, range(len(keys))))
         self.weight = array("d", np.log10(np.concatenate([alone, two[known], three[seen]])).tobytes())
         self.leads_to = array("q", np.concatenate([np.where(count[0] > 0, 1 + np.arange(self.words), 0), first_pair + known,
                                                    first_pair + shorter[seen]]).astype(np.int64).tobytes())
