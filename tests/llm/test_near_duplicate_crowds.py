@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tripwright.llm import near_duplicates
@@ -48,3 +49,11 @@ def test_no_link_is_lost_in_a_crowd(spark, monkeypatch, seed, crowd, size, perce
     want = expected(texts, size, percent)
     assert len(set(want.values())) > 10
     assert {r.doc_id: r.component_id for r in got} == want
+
+
+def test_frequent_shingles_stand_out_from_shared_counters():
+    # Made-up counts: in a large corpus about 1,000 rare shingles share a counter.
+    counts = np.random.default_rng(1).poisson(1000, 10_000)
+    counts[:10] += 900
+    found = near_duplicates._magnitudes(counts)
+    assert found[:10].min() > found[10:].max()

@@ -96,9 +96,20 @@ def _prefix_size(n: np.ndarray, percent: int) -> np.ndarray:
     return n - -(-n * percent // 100) + 1
 
 
+def _magnitudes(counts: np.ndarray) -> np.ndarray:
+    """How far each counter stands out from what rare shingles add up to, as an order of magnitude.
+
+    Counters are shared, so in a large corpus even those of rare shingles are
+    high, all about equally.  Only what goes beyond their usual value and its
+    spread tells that a shingle is frequent.
+    """
+    usual = np.median(counts)
+    return np.log2(1 + np.maximum(counts - usual, 0) / (1 + 2 * np.sqrt(usual))).astype(np.uint64)
+
+
 def _levels(texts: DataFrame, size: int) -> Broadcast:
-    """The order of magnitude of each counter in the top bits; shingles of equal magnitude are ordered by hash."""
-    return texts.sparkSession.sparkContext.broadcast(np.log2(_frequencies(texts, size) + 1).astype(np.uint64) << np.uint64(56))
+    """The magnitude of each counter in the top bits; shingles of equal magnitude are ordered by hash."""
+    return texts.sparkSession.sparkContext.broadcast(_magnitudes(_frequencies(texts, size)) << np.uint64(56))
 
 
 def _ranked(hashes: np.ndarray, levels: Broadcast) -> np.ndarray:
@@ -213,10 +224,10 @@ def _crowd_pairs(crowd: DataFrame, differences: DataFrame, percent: int) -> Data
     ``crowd`` has ``member, n, part``.  Members that are both near a pivot are
     linked by it, and don't meet.
     """
+    known = differences.join(crowd.select(F.col("member").alias("a"), "n", "part").distinct(), "a")
     # Role 0 meets 0 and 2, role 1 only 2: changes of members far from the pivot, first and other ones, and of near ones.
-    roles = differences.select("a", "b", F.when(F.col("near"), 2).otherwise(0).alias("role"), F.explode("first").alias("change")) \
-        .union(differences.select("a", "b", F.lit(1), F.explode("rest")))
-    sides = roles.join(crowd.select(F.col("member").alias("a"), "n", "part").distinct(), "a")
+    sides = known.select("a", "b", "n", "part", F.when(F.col("near"), 2).otherwise(0).alias("role"), F.explode("first").alias("change")) \
+        .union(known.select("a", "b", "n", "part", F.lit(1), F.explode("rest")))
     shared = sides.groupBy("b", "change").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min("role").alias("role")) \
         .filter("low != high and role < 2")
     sides = sides.join(shared.select("b", "change"), ["b", "change"])
