@@ -110,3 +110,13 @@ def test_large_batch_merge_reads_bucketed_target_without_shuffle(spark, sf0001):
     merge_insert_only(spark, batch, table, "unique_row_id", max_broadcast_rows=0)
     merge_insert_only(spark, batch, table, "unique_row_id", max_broadcast_rows=0)
     assert spark.table(table).count() == before + new_rows
+
+
+def test_earliest_file_of_each_id_is_kept_without_shuffling_rows(spark):
+    from tripwright.plans.landing import first_holders
+
+    # Made-up ids: "a" is held by three files, "b" twice by one, "c" by one.
+    rows = [("a", "m2", 1), ("a", "m1", 2), ("a", "m1", 3), ("a", "m3", 4), ("b", "m3", 5), ("b", "m3", 6), ("c", "m2", 7)]
+    kept = first_holders(spark.createDataFrame(rows, "unique_row_id string, filename string, x int"))
+    assert sorted(r.x for r in kept.collect()) == [2, 3, 5, 6, 7]
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()

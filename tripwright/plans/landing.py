@@ -21,8 +21,9 @@ from pyspark.sql import types as T
 from tripwright.functions import month_of_file, row_hash_bytes, row_hash_hex
 from tripwright.operators.merge import create_database, create_table, merge_insert_only
 from tripwright.operators.quality import check_not_null, check_unique
+from tripwright.operators.relational import bounded_broadcast
 from tripwright.schemas import FHV_RAW, GREEN_RAW, PAYMENT_TYPES, YELLOW_RAW, ZONES
-from tripwright.session import new_work_dir, path_exists, use_utc
+from tripwright.session import new_work_dir, path_exists, shared_dir, use_utc
 from tripwright.sources.tables import read_table, table_path
 
 RAW = {"yellow": YELLOW_RAW, "green": GREEN_RAW, "fhv": FHV_RAW}
@@ -116,14 +117,22 @@ def land_month(spark: SparkSession, raw: DataFrame, service: str, month: str, ta
 def first_holders(tagged: DataFrame) -> DataFrame:
     """Rows of the earliest file holding each ``unique_row_id``.
 
-    File names sort by month, so the earliest file is the smallest name.  The
-    earliest file per id is an aggregate (combined map-side, so an id copied
-    many times never gathers in one task), and rows are kept with a semi
-    join on (id, file) that adaptive execution splits when one id is hot.
-    Repeats inside that file all stay.
+    File names sort by month, so the earliest file is the smallest name.
+    Nearly all ids occur in one file only.  Those that may not are found by
+    shuffling two numbers per row; for these the earliest file is worked out,
+    and the rows that later files repeat are left out.  Whole rows are shuffled
+    only where the repeats are too many to broadcast.  Repeats inside the
+    earliest file all stay.
     """
-    firsts = tagged.groupBy("unique_row_id").agg(F.min("filename").alias("filename"))
-    return tagged.join(firsts, ["unique_row_id", "filename"], "left_semi")
+    shared_dir(tagged.sparkSession)
+    code, file_code = F.xxhash64("unique_row_id").alias("code"), F.xxhash64("filename")
+    several = tagged.groupBy(code).agg(F.min(file_code).alias("low"), F.max(file_code).alias("high")) \
+        .filter("low != high").select("code").checkpoint()
+    holders = tagged.select(code, "unique_row_id", "filename").join(bounded_broadcast(several), "code", "left_semi") \
+        .select("unique_row_id", "filename").distinct().checkpoint()
+    firsts = holders.groupBy("unique_row_id").agg(F.min("filename").alias("first"))
+    later = holders.join(firsts, "unique_row_id").filter("filename != first").select("unique_row_id", "filename").checkpoint()
+    return tagged.join(bounded_broadcast(later), ["unique_row_id", "filename"], "left_anti")
 
 
 def backfill_months(spark: SparkSession, raw: DataFrame, service: str, first: str, last: str,
