@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwright.operators.relational import MAX_BROADCAST_ROWS
+from tripwright.operators.relational import MAX_BROADCAST_ROWS, bounded_broadcast
 from tripwright.session import new_work_dir, shared_dir
 
 
@@ -127,23 +127,20 @@ def merge_insert_only(spark: SparkSession, source: DataFrame, table: str, key: s
     """Insert the source rows whose ``key`` is absent from ``table``.
 
     Rows of one batch that share a new key all go in; rerunning a batch adds
-    nothing.  The batch is checkpointed once (it is read three times below).
-    When its distinct keys are provably few they are broadcast and the
-    target is only scanned (its key column) with a broadcast semi join, so
-    the target is never shuffled; the keys found there are a subset of the
-    batch keys, so they are small too.  Larger batches fall back to a
-    shuffled anti join.
+    nothing.  Only keys are compared, so ``source`` is computed up to three
+    times but its rows are neither stored in between nor shuffled.  When the
+    batch's distinct keys are provably few they are broadcast and the target's
+    key column is only scanned.  The keys that both hold are broadcast too,
+    unless they are so many that the rows are shuffled after all.
     """
     shared_dir(spark)
-    source = source.checkpoint(eager=True)
-    batch_keys = source.select(key).distinct()
     target_keys = spark.table(table).select(key)
-    if batch_keys.count() <= max_broadcast_rows:
-        present = target_keys.join(F.broadcast(batch_keys), key, "left_semi").distinct()
-        new_rows = source.join(F.broadcast(present), key, "left_anti")
-    else:
-        new_rows = source.join(target_keys.distinct(), key, "left_anti")
-    insert_into(spark, new_rows, table)
+    if target_keys.isEmpty():
+        insert_into(spark, source, table)
+        return
+    batch_keys = source.select(key).distinct()
+    present = target_keys.join(bounded_broadcast(batch_keys, max_broadcast_rows), key, "left_semi").distinct().checkpoint()
+    insert_into(spark, source.join(bounded_broadcast(present, max_broadcast_rows), key, "left_anti"), table)
 
 
 def high_water_mark(df: DataFrame, cursor: str) -> Column:
