@@ -22,7 +22,7 @@ from tripwright.operators.merge import (
 from tripwright.operators.quality import enforce_contract
 from tripwright.plans.warehouse import FACT, TripWarehouse
 from tripwright.schemas import FACT_TRIPS
-from tripwright.session import shared_dir
+from tripwright.session import new_work_dir, shared_dir
 
 PARTITION = "pickup_month"
 
@@ -174,7 +174,10 @@ def repair_fact(spark: SparkSession, fresh: DataFrame, table: str) -> DataFrame:
 def repair_incremental_fact_query(spark: SparkSession, data_dir: str, month: str = "2019-08") -> DataFrame:
     """What incremental loads missed after a first run over the files up to ``month``."""
     table = f"{create_database(spark, 'fact_repair')}.fct_trips"
-    fresh = TripWarehouse(spark, data_dir).fact()
+    # Stored, because the load and the repair read it several times.
+    path = f"{new_work_dir(spark, 'fresh_fact')}/trips"
+    TripWarehouse(spark, data_dir).fact().write.parquet(path)
+    fresh = spark.read.parquet(path)
     write_fact(spark, TripWarehouse(spark, data_dir, files_upto=month).fact(), table)
     load_incremental(spark, fresh, table)
     return repair_fact(spark, fresh, table)
