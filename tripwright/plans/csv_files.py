@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripwright.operators.merge import merge_insert_only, session_conf
 from tripwright.plans.landing import RAW, create_landed_table, first_holders, tag_rows
-from tripwright.session import path_exists, shared_dir, use_utc
+from tripwright.session import new_work_dir, path_exists, use_utc
 from tripwright.sources.files import list_files, scan_csv_text, scan_csv_typed
 
 
@@ -32,12 +32,13 @@ def land_csv_files(spark: SparkSession, folder: str, tables: Mapping[str, str])
     ``service_type, filename, file_rows, landed_rows``, also for files without rows.
     """
     use_utc(spark)
-    shared_dir(spark)
     reports = []
     for service, table in tables.items():
         pattern = f"{service}_tripdata_*.csv.gz"
         rows = scan_csv_typed(spark, folder, RAW[service], pattern=pattern, multi_line=True, file_column="source_file")
-        tagged = tag_rows(rows, service).checkpoint()
+        read = f"{new_work_dir(spark, 'csv_rows')}/{service}"
+        tag_rows(rows, service).write.parquet(read)
+        tagged = spark.read.parquet(read)
         create_landed_table(spark, table, service)
         # The table is partitioned by file, so these counts read no column.
         before = _rows_by_file(spark.table(table), "rows_before").checkpoint()
