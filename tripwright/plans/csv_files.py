@@ -108,7 +108,9 @@ def convert_csv_inferred(spark: SparkSession, folder: str, target: str, pattern:
         for dtypes, alike in by_types.items():
             typed = [F.col(f"`{c}`") if t == "string" else F.nullif(F.col(f"`{c}`"), F.lit("")).cast(
                 "timestamp_ntz" if t == "timestamp" else t).alias(c) for c, t in zip(columns, dtypes)]
-            with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            # A task reads one large file or a few small ones; with a writer for each, it needn't sort their rows.
+            with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"), \
+                    session_conf(spark, "spark.sql.maxConcurrentOutputFileWriters", "4"):
                 read(alike).select(*typed, "filename").write.mode("overwrite").partitionBy("filename").parquet(f"{target}/files")
             spark.createDataFrame([(n, c, t) for n in alike for c, t in zip(columns, dtypes)],
                                   "filename string, column_name string, data_type string").coalesce(1) \
