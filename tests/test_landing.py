@@ -120,3 +120,14 @@ def test_earliest_file_of_each_id_is_kept_without_shuffling_rows(spark):
     kept = first_holders(spark.createDataFrame(rows, "unique_row_id string, filename string, x int"))
     assert sorted(r.x for r in kept.collect()) == [2, 3, 5, 6, 7]
     assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tasks_write_their_own_rows_of_each_partition(spark):
+    from tripwright.operators.merge import create_table, insert_into
+    table = f"{create_database(spark, 'test_insert')}.t"
+    rows = spark.range(0, 60, 1, 3).selectExpr("id", "concat('m', id % 2) as month")
+    create_table(spark, table, rows.schema, partition_by=["month"])
+    insert_into(spark, rows, table)
+    # Three tasks hold rows of both months; shuffled rows would meet in one file per month.
+    assert len(spark.table(table).inputFiles()) == 6
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == sorted(tuple(r) for r in rows.collect())

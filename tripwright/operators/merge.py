@@ -29,6 +29,9 @@ from pyspark.sql import types as T
 from tripwright.operators.relational import MAX_BROADCAST_ROWS, bounded_broadcast
 from tripwright.session import new_work_dir, shared_dir
 
+# Partitions that a task writes side by side.  Only a task that meets more of them sorts its rows.
+OPEN_FILES = 64
+
 
 def _q(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -93,6 +96,13 @@ def session_conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, before)
 
 
+@contextmanager
+def open_files(spark: SparkSession, count: int = OPEN_FILES):
+    """Let each task write up to ``count`` partitions side by side instead of sorting its rows by partition."""
+    with session_conf(spark, "spark.sql.maxConcurrentOutputFileWriters", str(count)):
+        yield
+
+
 def bucket_spec(spark: SparkSession, table: str) -> tuple[list[str], int] | None:
     """Bucket columns and count of a catalog table, or None when unbucketed."""
     info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_q(table)}").collect()}
@@ -107,19 +117,16 @@ def insert_into(spark: SparkSession, df: DataFrame, table: str, overwrite: bool
     rows fall into (dynamic partition overwrite, scoped to this write).
 
     Rows bound for a bucketed table are first hash-partitioned like its
-    buckets, so each task writes one bucket instead of a file per bucket."""
+    buckets, so each task writes one bucket instead of a file per bucket.
+    Other rows are written by the tasks that compute them: each adds a file to
+    every partition it has rows of, and no row is shuffled or sorted for it."""
     aligned = _aligned(spark, df, table)
     spec = bucket_spec(spark, table)
     if spec:
         aligned = aligned.repartition(spec[1], *spec[0])
-    elif parts := _partition_cols(spark, table):
-        # Few files per partition, and several tasks for a large one.
-        aligned = aligned.hint("rebalance", *parts)
-    if not overwrite:
-        aligned.write.insertInto(table)
-        return
-    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        aligned.write.insertInto(table, overwrite=True)
+    with open_files(spark, 0 if spec else OPEN_FILES), \
+            session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic" if overwrite else "static"):
+        aligned.write.insertInto(table, overwrite=overwrite)
 
 
 def merge_insert_only(spark: SparkSession, source: DataFrame, table: str, key: str,
