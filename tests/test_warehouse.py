@@ -88,3 +88,24 @@ def test_build_writes_every_model_and_is_repeatable(spark, sf0001):
     second = build_warehouse(spark, sf0001)
     for name in ("fact_trips", "monthly_zone_revenue", "dim_vendors"):
         assert sorted(map(tuple, first[name].collect())) == sorted(map(tuple, second[name].collect()))
+
+
+def test_build_sorts_trips_in_small_tasks(spark, sf0001, monkeypatch):
+    from tripwright.plans import build
+
+    class Reached(Exception):
+        pass
+
+    save, option = build._save, "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(option)
+
+    def stop_at_clean_trips(df, table):
+        if table.endswith(".int_trips"):
+            # The next step sorts whole trips, so this bounds the memory of its tasks.
+            raise Reached(spark.conf.get(option))
+        return save(df, table)
+
+    monkeypatch.setattr(build, "_save", stop_at_clean_trips)
+    with pytest.raises(Reached, match="^16m$"):
+        build.build_warehouse(spark, sf0001)
+    assert spark.conf.get(option) == before

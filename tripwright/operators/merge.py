@@ -96,6 +96,16 @@ def session_conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, before)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession):
+    """Write files of at most half a million rows and read about one of them per task.
+
+    What a task has to sort then stays the same however large the tables are."""
+    with session_conf(spark, "spark.sql.files.maxRecordsPerFile", "500000"), \
+            session_conf(spark, "spark.sql.files.maxPartitionBytes", "16m"):
+        yield
+
+
 @contextmanager
 def open_files(spark: SparkSession, count: int = OPEN_FILES):
     """Let each task write up to ``count`` partitions side by side instead of sorting its rows by partition."""

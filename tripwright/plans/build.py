@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.operators.merge import create_database
+from tripwright.operators.merge import create_database, open_files, small_tasks
 from tripwright.operators.quality import enforce_contract
 from tripwright.plans import warehouse as W
 from tripwright.plans.checks import run_data_tests
@@ -43,14 +43,16 @@ def build_warehouse(spark: SparkSession, data_dir: str, database: str | None = N
                   f"{db}.stg_green_tripdata")
     yellow = _save(W.stage_yellow(read_table(spark, data_dir, "yellow_trips"), target),
                    f"{db}.stg_yellow_tripdata")
-    unioned = _save(W.trips_unioned(green, yellow), f"{db}.int_trips_unioned")
-    clean = _save(W.trips_clean(unioned, payments), f"{db}.int_trips")
+    with small_tasks(spark):  # whole trips are sorted to find those with the same key
+        unioned = _save(W.trips_unioned(green, yellow), f"{db}.int_trips_unioned")
+        clean = _save(W.trips_clean(unioned, payments), f"{db}.int_trips")
     dim_zones = _save(W.dim_zones(zones), f"{db}.dim_zones")
     dim_payment = _save(W.dim_payment(payments), f"{db}.dim_payment")
     fact = enforce_contract(spark, W.fact_trips(clean, zones), FACT_TRIPS)
     # Partitioned by pickup month so date-bounded reads of the fact prune folders.
-    with_partition(fact).write.mode("overwrite").format("parquet") \
-        .partitionBy(PARTITION).saveAsTable(f"{db}.fct_trips")
+    with open_files(spark):
+        with_partition(fact).write.mode("overwrite").format("parquet") \
+            .partitionBy(PARTITION).saveAsTable(f"{db}.fct_trips")
     fact = spark.table(f"{db}.fct_trips").select(*W.FACT)
     dim_vendors = _save(W.dim_vendors(fact), f"{db}.dim_vendors")
     mart = _save(W.monthly_zone_revenue(fact), f"{db}.fct_monthly_zone_revenue")
