@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.operators.merge import create_database, create_table, in_partitions, insert_into, values_of
+from tripwright.operators.merge import create_database, create_table, in_partitions, insert_into, small_tasks, values_of
 from tripwright.plans import warehouse as W
 from tripwright.plans.checks import run_data_tests
 from tripwright.plans.fact_loads import PARTITION, with_partition
@@ -48,13 +48,15 @@ def refresh_warehouse(spark: SparkSession, db: str, landed: Mapping[str, str], n
     for service, table in landed.items():
         new = with_partition(STAGE[service](spark.table(table).filter(F.col("filename").isin(new_files)), keep=("filename",)))
         touched.update(values_of(new, PARTITION))
-        staged[service] = _replace_partitions(spark, new, f"{db}.stg_{service}_tripdata", [PARTITION, "filename"])
+        with small_tasks(spark):
+            staged[service] = _replace_partitions(spark, new, f"{db}.stg_{service}_tripdata", [PARTITION, "filename"])
 
     def of_touched(df: DataFrame) -> DataFrame:
         return df.filter(in_partitions(PARTITION, sorted(touched, key=str)))
 
-    clean = _replace_partitions(spark, with_partition(W.trips_clean(
-        W.trips_unioned(of_touched(staged["green"]), of_touched(staged["yellow"])), payment_types)), f"{db}.int_trips", [PARTITION])
+    with small_tasks(spark):  # whole trips are sorted to find those with the same key
+        clean = _replace_partitions(spark, with_partition(W.trips_clean(
+            W.trips_unioned(of_touched(staged["green"]), of_touched(staged["yellow"])), payment_types)), f"{db}.int_trips", [PARTITION])
     fact = _replace_partitions(spark, with_partition(W.fact_trips(of_touched(clean), zones)), f"{db}.fct_trips", [PARTITION])
     mart = _replace_partitions(
         spark, W.monthly_zone_revenue(of_touched(fact)).withColumn(PARTITION, F.date_format("revenue_month", "yyyy-MM")),
