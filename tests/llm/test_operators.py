@@ -9,13 +9,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripwright.llm import benchmark_overlap
 from tripwright.llm.benchmark_overlap import covered_words, find_benchmark_passages, remove_benchmark_passages
-from tripwright.llm.language_model import score_texts
+from tripwright.llm.language_model import BackoffAutomaton, score_texts
 from tripwright.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
 from tripwright.llm.quality_rules import judge_quality, keep_good_documents
 from tripwright.llm.repeated_lines import drop_repeated_lines
@@ -200,6 +201,29 @@ def test_language_model_counts_rare_words_in_order(spark):
         assert got[i]["score"] == pytest.approx(expected)
 
 
+def test_long_texts_are_walked_in_pieces_side_by_side():
+    """Made-up automaton: a word has a price of its own, and a lower one after the word before it."""
+    automaton = object.__new__(BackoffAutomaton)
+    automaton.words = 3
+    automaton.arcs = np.array([0, 1, 2, 3 + 1, 6 + 2])  # words 0 to 2, then 1 after 0 and 2 after 1
+    automaton.weight = np.array([-1.0, -2.0, -3.0, -0.25, -0.5])
+    automaton.leads_to = np.array([1, 2, 3, 2, 3])
+    automaton.falls_to, automaton.failure = np.zeros(4, np.int64), np.array([0.0, -0.125, -0.125, -0.125])
+    steps, step = [], automaton.step
+    automaton.step = lambda state, word: steps.append(1) or step(state, word)
+    rng = np.random.default_rng(2)
+    texts = [rng.integers(0, 3, n) for n in (1, 2, 63, 64, 65, 5000)]
+
+    def price(text):
+        pairs = {(0, 1): -0.25, (1, 2): -0.5}
+        alone = [-1.0, -2.0, -3.0]
+        return alone[text[0]] + sum(pairs.get((a, b), alone[b] - 0.125) for a, b in zip(text.tolist(), text[1:].tolist()))
+
+    got = automaton.walk(np.concatenate(texts), np.cumsum([len(t) for t in texts]))
+    assert got == pytest.approx([price(t) for t in texts])
+    assert len(steps) < 100
+
+
 def test_token_counts_equal_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)

@@ -5,7 +5,7 @@ automaton are the contexts that training saw: no word, one word, two words.  A
 state has an arc for each word that followed it; any other word follows the
 failure arc to the shorter context, at the price of the state's failure weight.
 Each shard of documents compiles the part of the automaton that its texts can
-reach, and walks every text once from left to right.
+reach, and walks all its texts side by side from left to right, one word a step.
 
 Sequences are counted without a table that grows in one place.  Each shard of
 documents sends its distinct sequences, sorted by hash and packed, to the
@@ -22,7 +22,6 @@ class add up to one.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -38,6 +37,7 @@ from tripwright.session import new_work_dir
 DISCOUNT = 0.5
 SHARD_BYTES = 4_000_000
 SLICE_BYTES = 500_000  # split into words at once
+PIECE = 64  # tokens of a text that are walked one after the other
 END = np.uint64(0x5DEECE66D)  # stands for the end of a text
 
 _ASKED = "bucket int, shard int, keys binary, seen binary, after binary"
@@ -132,7 +132,7 @@ class BackoffAutomaton:
     """States, arcs and failure arcs that the texts of one shard can reach.
 
     State 0 is the empty context, followed by the shard's words and then its
-    pairs.  ``arcs`` numbers the arcs by state and word; state 0 has one for
+    pairs.  ``arcs`` has the arcs sorted by state and word; state 0 has one for
     every word, so each walk finds an arc in the end.
     """
 
@@ -146,16 +146,15 @@ class BackoffAutomaton:
         at = np.zeros(len(count[1]), np.int64)
         at[pairs[1][::-1]] = pairs[0][::-1]
         before, last = word[at], word[at + 1]
-        # Arcs are numbered in the order of the texts, so a walk finds most of them side by side in memory.
-        known = np.argsort(at)
-        known = known[count[1][known] > 0]
+        known = np.flatnonzero(count[1] > 0)
+        known = known[np.argsort(before[known] * self.words + last[known])]
         pair_at = np.zeros(len(word), np.int64)
         pair_at[pairs[0]] = pairs[1]
         at = np.zeros(len(count[2]), np.int64)
         at[triples[1][::-1]] = triples[0][::-1]
-        seen = np.argsort(at)
-        seen = seen[count[2][seen] > 0]
         context, shorter, third = pair_at[at], pair_at[at + 1], word[at + 2]
+        seen = np.flatnonzero(count[2] > 0)
+        seen = seen[np.argsort(context[seen] * self.words + third[seen])]
 
         # What a context leaves to shorter ones; nothing follows the end of a text.
         left = [np.where(a > 0, DISCOUNT * a / np.maximum(c, 1), 1) for c, a in zip(count[:2], after)]
@@ -163,30 +162,45 @@ class BackoffAutomaton:
         three = np.maximum(count[2] - DISCOUNT, 0) / np.maximum(count[1][context], 1) + left[1][context] * two[shorter]
 
         first_pair = 1 + self.words
-        keys = [np.arange(self.words), (1 + before[known]) * self.words + last[known],
-                (first_pair + context[seen]) * self.words + third[seen]]
-        keys = np.concatenate(keys).tolist()
-        self.arcs = dict(zip(keys, range(len(keys))))
-        self.weight = array("d", np.log10(np.concatenate([alone, two[known], three[seen]])).tobytes())
-        self.leads_to = array("q", np.concatenate([np.where(count[0] > 0, 1 + np.arange(self.words), 0), first_pair + known,
-                                                   first_pair + shorter[seen]]).astype(np.int64).tobytes())
-        self.falls_to = array("q", np.concatenate([np.zeros(first_pair, np.int64), 1 + last]).astype(np.int64).tobytes())
-        self.failure = array("d", np.log10(np.concatenate([[1.0], *left])).tobytes())
-
-    def walk(self, words: list[int]) -> float:
-        """Log10 probability of one text, its end included."""
-        find, n, weight, leads_to, falls_to, failure = \
-            self.arcs.get, self.words, self.weight, self.leads_to, self.falls_to, self.failure
-        total, state = 0.0, 0
-        for word in words:
-            arc = find(state * n + word)
-            while arc is None:
-                total += failure[state]
-                state = falls_to[state]
-                arc = find(state * n + word)
-            total += weight[arc]
-            state = leads_to[arc]
-        return total
+        self.arcs = np.concatenate([np.arange(self.words), (1 + before[known]) * self.words + last[known],
+                                    (first_pair + context[seen]) * self.words + third[seen]])
+        self.weight = np.log10(np.concatenate([alone, two[known], three[seen]]))
+        self.leads_to = np.concatenate([np.where(count[0] > 0, 1 + np.arange(self.words), 0), first_pair + known, first_pair + shorter[seen]])
+        self.falls_to = np.concatenate([np.zeros(first_pair, np.int64), 1 + last])
+        self.failure = np.log10(np.concatenate([[1.0], *left]))
+
+    def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states that ``word`` leads to, failure arcs included, and the log10 probabilities of these moves."""
+        state, price = state.copy(), np.zeros(len(state))
+        arc, falling = np.zeros(len(state), np.int64), np.arange(len(state))
+        while len(falling):
+            wanted = state[falling] * self.words + word[falling]
+            found = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            arc[falling] = found
+            falling = falling[self.arcs[found] != wanted]
+            price[falling] += self.failure[state[falling]]
+            state[falling] = self.falls_to[state[falling]]
+        return self.leads_to[arc], price + self.weight[arc]
+
+    def walk(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Log10 probability of each text, its end included; text ``i`` stops before ``ends[i]``.
+
+        Texts are walked in pieces.  A state tells two words at most, so a piece
+        that starts two words early is in the state of the whole walk when it
+        comes to its own words.
+        """
+        starts = np.append(0, ends[:-1])
+        pieces = -(-(ends - starts) // PIECE)
+        text = np.repeat(np.arange(len(ends)), pieces)
+        first = starts[text] + PIECE * (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+        total, state = np.zeros(len(text)), np.zeros(len(text), np.int64)
+        for ahead in range(-2, PIECE):
+            at = first + ahead
+            moving = np.flatnonzero((at >= starts[text]) & (at < ends[text]))
+            state[moving], price = self.step(state[moving], words[at[moving]])
+            if ahead >= 0:
+                total[moving] += price
+        return np.bincount(text, total, len(ends))
 
 
 def _score(table: pa.Table, told: pa.Table, n: int, v: int, once: int) -> pa.Table:
@@ -200,12 +214,12 @@ def _score(table: pa.Table, told: pa.Table, n: int, v: int, once: int) -> pa.Tab
     word, seen, discount = numbered(1)[1], _answers(told, 1, "seen", np.int64), (once + 0.5) / (v + 1)
     alone = np.where(seen > 0, seen - discount, max(discount * v, 1)) / max(n, 1)
     automaton = BackoffAutomaton(word, told, numbered(2), numbered(3), alone)
-    ends, c = np.cumsum(np.bincount(text, minlength=table.num_rows)).tolist(), seen[word]
+    ends, c = np.cumsum(np.bincount(text, minlength=table.num_rows)), seen[word]
     add = lambda values: np.bincount(text, values, table.num_rows)
     return pa.table({
         "doc_id": table.column("doc_id"), "n_tokens": add(None), "n_known": add(c > 0).astype(np.int64),
         "train_tokens": np.full(table.num_rows, n, np.int64), "base_score": add(np.log10((c + 1) / (n + v + 1))),
-        "score": [automaton.walk(word[a:b].tolist()) for a, b in zip([0, *ends], ends)]})
+        "score": automaton.walk(word, ends)})
 
 
 def _asking(size: int, buckets: int) -> Callable[..., pa.Table]:
