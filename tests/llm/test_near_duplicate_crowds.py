@@ -57,3 +57,20 @@ def test_frequent_shingles_stand_out_from_shared_counters():
     counts[:10] += 900
     found = near_duplicates._magnitudes(counts)
     assert found[:10].min() > found[10:].max()
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_agree_in_a_lot_and_related_ones_seldom_do(percent):
+    # Made-up sets of 90 to 200 shingles: copies with as many changes as allowed, and copies that are half new.
+    rng = np.random.default_rng(3)
+    agreed = []
+    for n in range(90, 201):
+        one = rng.integers(0, 2**63, n, dtype=np.uint64)
+        changed = n * (100 - percent) // (100 + percent)
+        for new in (changed, n // 2):
+            other = np.append(one[new:], rng.integers(0, 2**63, new, dtype=np.uint64))
+            size_class = int(np.log(n) / near_duplicates._size_class(percent))
+            lots = [near_duplicates._lots(np.sort(x), size_class, percent) for x in (one, other)]
+            agreed.append((new == changed, len(np.intersect1d(*lots))))
+    assert min(count for similar, count in agreed if similar) >= 1
+    assert np.mean([count for similar, count in agreed if not similar]) < 5

@@ -13,12 +13,14 @@ compared:
 3. only groups that still lie in different components and can reach the
    asked similarity by their prefixes are expanded into pairs of members;
 4. where very many groups share a shingle, their members are compared with one
-   of them, the pivot, instead of with each other.  Two similar members that
-   aren't both similar to the pivot differ from it in a common shingle, so they
-   meet there: copies of one text meet in the changes that they share.
-
-No link between components is lost, and a set of thousands of near copies costs
-comparisons in proportion to its size, not to its square.
+   of them, the pivot, which joins up most copies of one text.  For those that
+   still lie in different components, all shingles are dealt by hash into one
+   lot more than similar sets can have differences.  Two similar members then
+   agree in a whole lot, and only members with an equal lot are paired.
+
+No link between components is lost.  Copies that the first comparisons join up
+cost in proportion to their number.  Related texts that stay apart, with half of
+their shingles in common, may still meet in pairs.
 """
 
 from __future__ import annotations
@@ -173,38 +175,6 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     return _with_texts(pairs, texts).mapInArrow(compare, "a long, b long")
 
 
-def _differences(pairs: DataFrame, texts: DataFrame, levels: Broadcast, size: int, percent: int) -> DataFrame:
-    """How each member ``a`` differs from its pivot ``b``: ``a, b, near, changes, first, rest``.
-
-    ``near`` says whether they are similar; ``changes`` counts the shingles that
-    only one of them has.  Of these, two similar members of which one isn't near
-    the pivot share so many that they meet in ``first``, or, if just one is near,
-    in ``first`` of that one and in any of the other.  Shingles that few members
-    are likely to add come first; last are those that nobody but the pivot has.
-    """
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, sets in _both_sets(batches, size):
-            near, changes, first, rest = [], [], [], []
-            for x, y in sets:
-                added, lacking = (_ranked(np.setdiff1d(p, q, assume_unique=True), levels) for p, q in ((x, y), (y, x)))
-                changed = np.concatenate([np.sort(added), np.sort(~lacking)]).view(np.int64)
-                n = len(changed)
-                # A partner that isn't near the pivot has more than its share of changes, so this many are common.
-                common = max(1, ((100 + percent) * n + (100 - percent) * (len(y) - len(x))) // (2 * (100 + percent)) + 1)
-                cut = max(0, n - common + 1)
-                near.append(_are_similar(x, y, percent))
-                changes.append(n)
-                first.append(changed[:cut])
-                rest.append(changed[cut:] if not near[-1] else changed[:0])
-            lists = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [part.column("a"), part.column("b"), pa.array(near, pa.bool_()), pa.array(changes, pa.int64()),
-                 pa.array(first, lists), pa.array(rest, lists)], ["a", "b", "near", "changes", "first", "rest"])
-
-    return _with_texts(pairs, texts).mapInArrow(
-        describe, "a long, b long, near boolean, changes long, first array<long>, rest array<long>")
-
-
 def _sizes_fit(a: str, b: str, percent: int) -> Column:
     return (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
 
@@ -218,22 +188,54 @@ def _unseen(percent: int) -> Column:
     return F.ceil(F.greatest("n1", "n2") * percent / 100) - 1
 
 
-def _crowd_pairs(crowd: DataFrame, differences: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of members that differ from their pivot in a common shingle and so may be similar.
+def _size_class(percent: int) -> float:
+    """Width of the classes of ``log(n)``: similar sets differ by one class at most."""
+    return 1.001 * max(math.log(100 / percent), 1e-9)
+
+
+def _lots(hashes: np.ndarray, size_class: int, percent: int) -> np.ndarray:
+    """A hash for each lot of a set's shingles, as many as sets need of which the smaller is in ``size_class``.
 
-    ``crowd`` has ``member, n, part``.  Members that are both near a pivot are
-    linked by it, and don't meet.
+    Similar sets of which the smaller has ``n`` shingles differ in at most
+    ``n * (100 - percent) / percent`` of them, so one lot at least has no difference.
     """
-    known = differences.join(crowd.select(F.col("member").alias("a"), "n", "part").distinct(), "a")
-    # Role 0 meets 0 and 2, role 1 only 2: changes of members far from the pivot, first and other ones, and of near ones.
-    sides = known.select("a", "b", "n", "part", F.when(F.col("near"), 2).otherwise(0).alias("role"), F.explode("first").alias("change")) \
-        .union(known.select("a", "b", "n", "part", F.lit(1), F.explode("rest")))
-    shared = sides.groupBy("b", "change").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min("role").alias("role")) \
-        .filter("low != high and role < 2")
-    sides = sides.join(shared.select("b", "change"), ["b", "change"])
-    left, right = (sides.select("b", "change", *[F.col(c).alias(c + s) for c in ("a", "n", "part", "role")]) for s in "12")
-    meet = (F.col("role1") == 0) & (F.col("role2") == 0) & (F.col("a1") < F.col("a2")) | (F.col("role1") < 2) & (F.col("role2") == 2)
-    return left.join(right, ["b", "change"]).filter(meet & (F.col("part1") != F.col("part2")) & _sizes_fit("n1", "n2", percent)) \
+    differences = math.exp((size_class + 1) * _size_class(percent)) * (100 - percent) / percent
+    count = int(differences + 1e-6) + 1
+    lot = (mix(hashes) % np.uint64(count)).astype(np.int64)
+    order = np.argsort(lot, kind="stable")
+    ends = np.cumsum(np.bincount(lot, minlength=count))
+    place = np.arange(count, dtype=np.uint64) + (np.uint64(size_class + 1) << np.uint64(32))
+    return mix(run_hashes(hashes[order], np.append(0, ends[:-1]), ends) + mix(place)).view(np.int64)
+
+
+def _crowd_pairs(crowd: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of members in different parts that agree in a lot of shingles and so may be similar.
+
+    ``crowd`` has ``member, part``.
+    """
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in small_slices(batch, size=SLICE_BYTES):
+                hashes, first = _sets(split_words(part.column("text"), fold_case=True), size)
+                sets = np.split(hashes, first[1:-1])
+                own = [int(math.log(max(len(x), 1)) / _size_class(percent)) for x in sets]
+                lots = [[_lots(x, c - below, percent) for x, c in zip(sets, own)] for below in (0, 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), *[pa.array(x, pa.list_(pa.int64())) for x in lots]],
+                    ["a", "n", "own", "below"])
+
+    wanted = bounded_broadcast(crowd.select(F.col("member").alias("doc_id")).distinct())
+    known = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text") \
+        .mapInArrow(describe, "a long, n long, own array<long>, below array<long>") \
+        .join(crowd.select(F.col("member").alias("a"), "part").distinct(), "a")
+    # A pair meets in the class of the smaller set, which is the own one of at least one of them.
+    sides = known.select("a", "n", "part", F.lit(False).alias("below"), F.explode("own").alias("lot")) \
+        .union(known.select("a", "n", "part", F.lit(True), F.explode("below")))
+    mixed = sides.groupBy("lot").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high").select("lot")
+    sides = sides.join(mixed, "lot")
+    left, right = (sides.select("lot", *[F.col(c).alias(c + s) for c in ("a", "n", "part", "below")]) for s in "12")
+    return left.filter("not below1").join(right, "lot").filter("part1 != part2 and (below2 or a1 < a2)") \
+        .filter(_sizes_fit("n1", "n2", percent)) \
         .select(F.least("a1", "a2").alias("a"), F.greatest("a1", "a2").alias("b")).distinct()
 
 
@@ -287,7 +289,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
                     .select("grp", "n", "member", F.coalesce("component", "member").alias("part")), "placed")
     sides = met.select("token", "pos", "grp").join(placed.select("grp", "n", "part").distinct(), "grp")
     # Similar sets differ by one size class at most, so a pair meets in the smaller class of the two.
-    own = F.floor(F.log("n") / (1.001 * max(math.log(100 / percent), 1e-9)))
+    own = F.floor(F.log("n") / _size_class(percent))
     sides = sides.withColumn("own", own).withColumn("class", F.explode(F.array(F.col("own"), F.col("own") - 1)))
     meeting = ["token", "class"]
     mixed = sides.groupBy(*meeting).agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("size")) \
@@ -312,9 +314,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
                    .select(*meeting, "pos", "member", "n", "part"), "crowds")
     pivots = crowd.groupBy(*meeting).agg(F.min_by("member", F.struct("pos", "member")).alias("b"))
     spokes = crowd.join(pivots, meeting).filter("member != b").select(F.col("member").alias("a"), "b").distinct()
-    differences = stored(_differences(spokes, texts, levels, shingle, percent), "differences")
-    pairs = stored(rest.union(_crowd_pairs(crowd, differences, percent)), "rest-pairs")
-    late = stored(_similar(pairs, texts, shingle, percent).union(differences.filter("near").select("a", "b")), "rest-links")
+    near = stored(_similar(spokes, texts, shingle, percent), "pivot-links")
+    joined = connected_components(links.union(near)) if not near.isEmpty() else found
+    crowd = stored(crowd.select("member", "part").distinct().join(joined, F.col("member") == F.col("node"), "left")
+                   .select("member", F.coalesce("component", "part").alias("part")), "joined-crowds")
+    pairs = stored(rest.union(_crowd_pairs(crowd, texts, shingle, percent)), "rest-pairs")
+    late = stored(_similar(pairs, texts, shingle, percent).union(near), "rest-links")
     if not late.isEmpty():
         found = connected_components(links.union(late))
 
