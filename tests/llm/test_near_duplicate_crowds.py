@@ -74,3 +74,27 @@ def test_similar_sets_agree_in_a_lot_and_related_ones_seldom_do(percent):
             agreed.append((new == changed, len(np.intersect1d(*lots))))
     assert min(count for similar, count in agreed if similar) >= 1
     assert np.mean([count for similar, count in agreed if not similar]) < 5
+
+
+def test_related_texts_are_compared_in_proportion_to_their_number(spark, monkeypatch):
+    # Made-up versions of one text, each with so many changes of its own that few are similar to any other.
+    rng = random.Random(5)
+    word = lambda: f"w{rng.randrange(100_000)}"
+    base, texts = [word() for _ in range(150)], []
+    for _ in range(400):
+        copy = list(base)
+        for at in rng.sample(range(150), rng.randrange(5, 12)):
+            copy[at] = word()
+        texts.append(" ".join(copy))
+    texts[100] = " ".join([*texts[300].split()[:-1], word()])
+    compared, similar = [], near_duplicates._similar
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_similar", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, 3, 90).collect()}
+    assert got == expected(texts, 3, 90) and got[300] == 100
+    assert sum(compared) < 5 * len(texts)

@@ -16,17 +16,21 @@ compared:
    of them, the pivot, which joins up most copies of one text.  For those that
    still lie in different components, all shingles are dealt by hash into one
    lot more than similar sets can have differences.  Two similar members then
-   agree in a whole lot, and only members with an equal lot are paired.
+   agree in a whole lot, and only members with an equal lot are paired;
+5. where very many members have an equal lot, they are related texts, not yet
+   found to be similar.  Each is compared with a pivot of the lot.  Similar
+   members differ from the pivot in much the same shingles, so only those that
+   share one of their first few differences are paired, and where these are
+   very many again, they get a pivot of their own.
 
 No link between components is lost.  Copies that the first comparisons join up
-cost in proportion to their number.  Related texts that stay apart, with half of
-their shingles in common, may still meet in pairs.
+cost in proportion to their number, and so do related texts that stay apart.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +49,10 @@ COUNTERS, PART = 1 << 20, 1 << 15
 SLICE_BYTES = 500_000
 # Groups that may share a shingle and still be paired with each other.
 CROWD = 32
+# How many times more members may share a difference from their pivot: few of their pairs pass the bounds.
+PRUNED = 8
+# Pivots that a member of nested crowds is compared with in turn, before what is left is paired.
+PIVOT_ROUNDS = 3
 
 
 def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,11 +150,11 @@ def _features(texts: DataFrame, levels: Broadcast, size: int, percent: int) -> D
 
 
 def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``pairs`` (``a, b``) with the texts of both; only texts that take part are shuffled."""
+    """``pairs`` (``a, b`` and more) with the texts of both; only texts that take part are shuffled."""
     wanted = bounded_broadcast(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
     texts = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     one, two = (texts.select(F.col("doc_id").alias(i), F.col("text").alias(t)) for i, t in (("a", "text"), ("b", "text_b")))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "text", "text_b")
+    return pairs.join(one, "a").join(two, "b").select(*pairs.columns, "text", "text_b")
 
 
 def _both_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[tuple[np.ndarray, np.ndarray]]]]:
@@ -208,8 +216,42 @@ def _lots(hashes: np.ndarray, size_class: int, percent: int) -> np.ndarray:
     return mix(run_hashes(hashes[order], np.append(0, ends[:-1]), ends) + mix(place)).view(np.int64)
 
 
-def _crowd_pairs(crowd: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of members in different parts that agree in a lot of shingles and so may be similar.
+def _differences(x: np.ndarray, pivot: np.ndarray, levels: Broadcast, percent: int) -> tuple[bool, int, int, np.ndarray]:
+    """Whether ``x`` is similar to ``pivot``, how many shingles it adds and lacks, and the first of these.
+
+    Let ``x`` and ``y`` be similar, and not both similar to the pivot.  They differ
+    in ``(100 - percent) / (100 + percent)`` of their joint size at most, and all
+    other differences from the pivot are common to both.  So many are common that
+    one is among the first few of each, added shingles before lacking ones.
+    """
+    added, lacking = (_ranked(np.setdiff1d(a, b, assume_unique=True), levels) for a, b in ((x, pivot), (pivot, x)))
+    count, near = len(added) + len(lacking), _are_similar(x, pivot, percent)
+    if near:  # the other one isn't, which tells how many differences it has at least
+        common = -(-((100 + percent) * count + (100 - percent) * (len(pivot) - len(x))) // (2 * (100 + percent)))
+        first = count - max(common, 1) + 1
+    else:
+        first = (100 - percent) * len(x) // percent + 1
+    return near, len(added), len(lacking), np.concatenate([np.sort(added), np.sort(lacking)])[:max(first, 0)].view(np.int64)
+
+
+def _around_pivots(spokes: DataFrame, texts: DataFrame, levels: Broadcast, size: int, percent: int) -> DataFrame:
+    """``spokes`` (members ``a`` and pivots ``b`` with their parts) and how the members differ from the pivots."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, sets in _both_sets(batches, size):
+            near, added, lacking, first = zip(*[_differences(x, y, levels, percent) for x, y in sets])
+            yield pa.RecordBatch.from_arrays(
+                [*part.select(["a", "part", "b", "part_b"]).columns, pa.array([len(x) for x, _ in sets], pa.int64()), pa.array(near),
+                 pa.array(added, pa.int64()), pa.array(lacking, pa.int64()), pa.array(first, pa.list_(pa.int64()))],
+                ["a", "part", "b", "part_b", "n", "near", "added", "lacking", "first"])
+
+    return _with_texts(spokes, texts).mapInArrow(
+        compare, "a long, part long, b long, part_b long, n long, near boolean, added long, lacking long, first array<long>")
+
+
+def _crowd_pairs(crowd: DataFrame, texts: DataFrame, levels: Broadcast, size: int, percent: int,
+                 stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Pairs ``a, b`` of members in different parts that may be similar, among them one for each link between parts
+    that no other pairs connect.
 
     ``crowd`` has ``member, part``.
     """
@@ -229,14 +271,45 @@ def _crowd_pairs(crowd: DataFrame, texts: DataFrame, size: int, percent: int) ->
         .mapInArrow(describe, "a long, n long, own array<long>, below array<long>") \
         .join(crowd.select(F.col("member").alias("a"), "part").distinct(), "a")
     # A pair meets in the class of the smaller set, which is the own one of at least one of them.
-    sides = known.select("a", "n", "part", F.lit(False).alias("below"), F.explode("own").alias("lot")) \
-        .union(known.select("a", "n", "part", F.lit(True), F.explode("below")))
-    mixed = sides.groupBy("lot").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high").select("lot")
-    sides = sides.join(mixed, "lot")
-    left, right = (sides.select("lot", *[F.col(c).alias(c + s) for c in ("a", "n", "part", "below")]) for s in "12")
-    return left.filter("not below1").join(right, "lot").filter("part1 != part2 and (below2 or a1 < a2)") \
-        .filter(_sizes_fit("n1", "n2", percent)) \
-        .select(F.least("a1", "a2").alias("a"), F.greatest("a1", "a2").alias("b")).distinct()
+    unbounded = [F.lit(0).cast("long").alias(c) for c in ("differ", "added", "lacking")]
+    sides = known.select("a", "n", "part", F.lit(False).alias("below"), F.explode("own").alias("lot"), *unbounded) \
+        .union(known.select("a", "n", "part", F.lit(True), F.explode("below"), *unbounded))
+
+    def paired(sides: DataFrame) -> DataFrame:
+        left, right = (sides.select("lot", *[F.col(c).alias(c + s) for c in ("a", "n", "part", "below", "differ", "added", "lacking")])
+                       for s in "12")
+        # Differences that both can have in common, where this one is the first.
+        common = 1 + F.least("added1", "added2") + F.least("lacking1", "lacking2")
+        return left.filter("not below1").join(right, "lot").filter("part1 != part2 and (below2 or a1 < a2)") \
+            .filter(_sizes_fit("n1", "n2", percent)) \
+            .filter((100 + percent) * (F.col("differ1") + F.col("differ2") - 2 * common) <= (100 - percent) * (F.col("n1") + F.col("n2"))) \
+            .select(F.least("a1", "a2").alias("a"), F.greatest("a1", "a2").alias("b"))
+
+    pairs, most = None, CROWD
+    for step in range(PIVOT_ROUNDS + 1):
+        mixed = sides.groupBy("lot").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("size")) \
+            .filter("low != high").select("lot", "size")
+        sides = stored(sides.join(mixed, "lot"), f"lots-{step}")
+        many = sides.filter(F.col("size") > most)
+        last = step == PIVOT_ROUNDS or many.isEmpty()
+        few = paired(sides if last else sides.filter(F.col("size") <= most))
+        pairs = pairs.union(few) if pairs else few
+        if last:
+            return pairs.distinct()
+        # The member of most crowds is the pivot of all of them, so others are compared with few pivots.
+        known = many.groupBy("a").agg(F.sum("size").alias("met"))
+        pivots = many.join(known, "a").groupBy("lot").agg(F.max_by(F.struct("a", "part"), F.struct("met", -F.col("a"))).alias("pivot"))
+        spokes = many.join(pivots, "lot").filter("a != pivot.a").groupBy("a", F.col("pivot.a").alias("b")) \
+            .agg(F.min("part").alias("part"), F.min("pivot.part").alias("part_b"))
+        around = stored(_around_pivots(spokes, texts, levels, size, percent), f"around-pivots-{step}")
+        pairs = pairs.union(around.filter("near and part != part_b").select(F.least("a", "b"), F.greatest("a", "b")))
+        # Members similar to the pivot are in one part with it from here on.
+        sides = around.select("a", "n", F.when(F.col("near"), F.col("part_b")).otherwise(F.col("part")).alias("part"), "b", "added", "lacking",
+                              F.posexplode("first").alias("pos", "shingle")) \
+            .select("a", "n", "part", F.lit(False).alias("below"), F.xxhash64("b", "shingle").alias("lot"),
+                    (F.col("added") + F.col("lacking")).alias("differ"), F.greatest(F.col("added") - F.col("pos") - 1, F.lit(0)).alias("added"),
+                    F.least("lacking", F.col("added") + F.col("lacking") - F.col("pos") - 1).alias("lacking"))
+        most = CROWD * PRUNED
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -318,7 +391,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     joined = connected_components(links.union(near)) if not near.isEmpty() else found
     crowd = stored(crowd.select("member", "part").distinct().join(joined, F.col("member") == F.col("node"), "left")
                    .select("member", F.coalesce("component", "part").alias("part")), "joined-crowds")
-    pairs = stored(rest.union(_crowd_pairs(crowd, texts, shingle, percent)), "rest-pairs")
+    pairs = stored(rest.union(_crowd_pairs(crowd, texts, levels, shingle, percent, stored)), "rest-pairs")
     late = stored(_similar(pairs, texts, shingle, percent).union(near), "rest-links")
     if not late.isEmpty():
         found = connected_components(links.union(late))
