@@ -83,7 +83,7 @@ def test_related_texts_are_compared_in_proportion_to_their_number(spark, monkeyp
     base, texts = [word() for _ in range(150)], []
     for _ in range(400):
         copy = list(base)
-        for at in rng.sample(range(150), rng.randrange(5, 12)):
+        for at in rng.sample(range(150), rng.randrange(3, 6)):
             copy[at] = word()
         texts.append(" ".join(copy))
     texts[100] = " ".join([*texts[300].split()[:-1], word()])
@@ -97,4 +97,4 @@ def test_related_texts_are_compared_in_proportion_to_their_number(spark, monkeyp
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, 3, 90).collect()}
     assert got == expected(texts, 3, 90) and got[300] == 100
-    assert sum(compared) < 5 * len(texts)
+    assert sum(compared) < near_duplicates.CROWD * len(texts)
